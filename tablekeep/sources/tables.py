@@ -64,9 +64,19 @@ class VersionedTable:
         c = self._commits()
         return c[-1] if c else None
 
+    def _commit(self, version: int) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{self.path}/_commits/{version:08d}"))
+
     def _folder(self, version: int) -> str:
-        meta = json.loads(fs.read_text(self.spark, f"{self.path}/_commits/{version:08d}"))
-        return f"{self.path}/{meta['folder']}"
+        return f"{self.path}/{self._commit(version)['folder']}"
+
+    def schema_of(self, version: int | None = None) -> StructType:
+        """Schema of a version (a replace may change the columns)."""
+        v = self.current_version() if version is None else version
+        if v is None:
+            return self.schema
+        meta = self._commit(v)
+        return StructType.fromJson(json.loads(meta["schema"])) if "schema" in meta else self.schema
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -77,19 +87,22 @@ class VersionedTable:
         if v is None:
             return empty(self.spark, self.schema)
         return (self.spark.read.format(self.fmt).options(**self.options)
-                .schema(self.schema).load(self._folder(v)))
+                .schema(self.schema_of(v)).load(self._folder(v)))
 
-    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def replace(self, df: DataFrame, partition_by: list[str] | None = None,
+                schema: StructType | None = None) -> int:
         """Write df as the next version, then make it current. Returns the
-        version number. The previous version stays readable."""
+        version number. The previous version stays readable. A new schema
+        may be given when the replacement has other columns."""
         v = (self.current_version() or 0) + 1
         folder = f"v{v:08d}-{uuid.uuid4().hex[:8]}"
-        w = conform(df, self.schema).write.format(self.fmt).options(**self.options)
+        schema = schema or self.schema
+        w = conform(df, schema).write.format(self.fmt).options(**self.options)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.mode("errorifexists").save(f"{self.path}/{folder}")
         fs.write_text(self.spark, f"{self.path}/_commits/{v:08d}",
-                      json.dumps({"folder": folder}))
+                      json.dumps({"folder": folder, "schema": schema.json()}))
         return v
 
 
