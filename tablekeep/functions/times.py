@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 # Accepted load-time forms, both read as UTC:
 #   2026-03-04T12:33:10.123456+00:00  (fraction optional, 1 to 6 digits)
 #   2026-03-04 12:33:10
-ISO_UTC = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?\+00:00$"
-PLAIN_UTC = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+LOAD_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+             r"(?:T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\+00:00| [0-9]{2}:[0-9]{2}:[0-9]{2})$")
+FRACTION = r"\.([0-9]{1,6})\+"
 
 
 def parse_utc_text(c: Column | str) -> Column:
     """Timestamp without zone from a UTC load-time text; null when the text
-    has another form or names no real time (month 13, hour 99, Feb 30)."""
+    has another form or names no real time (month 13, hour 99, Feb 30).
+
+    One pattern check; the fields then sit at fixed positions, so they are
+    cut out with substring instead of further regular expressions.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    iso = c.rlike(ISO_UTC)
-    plain = c.rlike(PLAIN_UTC)
 
-    def part(i: int) -> Column:
-        return F.when(iso, F.regexp_extract(c, ISO_UTC, i)).when(
-            plain, F.regexp_extract(c, PLAIN_UTC, i)).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
 
-    frac = F.when(iso, F.rpad(F.regexp_extract(c, ISO_UTC, 7), 6, "0")).otherwise(F.lit("000000"))
-    secs = F.concat(F.regexp_extract(c, r"[T ][0-9]{2}:[0-9]{2}:([0-9]{2})", 1),
-                    F.lit("."), frac).cast("decimal(16,6)")
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), secs)
+    frac = F.rpad(F.regexp_extract(c, FRACTION, 1), 6, "0")
+    secs = F.concat(F.substring(c, 18, 2), F.lit("."), frac).cast("decimal(8,6)")
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), secs)
     # make_timestamp turns second 60 into the next minute; such text is invalid
-    return F.when((iso | plain) & (part(6) < 60), ts)
+    return F.when(c.rlike(LOAD_TIME) & (part(18, 2) < 60), ts)
 
 
 def utc_day(ts: Column) -> Column:
