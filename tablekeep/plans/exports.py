@@ -18,7 +18,9 @@ from tablekeep.functions.times import parse_utc_text
 from tablekeep.operators.keys import with_key
 from tablekeep.operators.latest import latest_checkpoints
 from tablekeep.operators.numbering import dense_ids
-from tablekeep.plans.common import checkpoints, intake, source_files
+from tablekeep.functions.text import WHITE_SPACE
+from tablekeep.plans.common import (KEYED_INTAKE_SQL, LATEST_CHECKPOINT_SQL, PARSED_TIME_SQL,
+                                    checkpoints, intake, source_files)
 from tablekeep.schemas import CHECKPOINTS, INTAKE_ROWS
 from tablekeep.session import run_folder
 from tablekeep.sources.exports import export_partitioned, export_sharded, parquet_export, shard_of
@@ -40,6 +42,9 @@ def staged_table_append(spark: SparkSession, root: str, out: str | None = None)
     return read_loads(spark, out, INTAKE_ROWS)
 
 
+STAGED_TABLE_APPEND_SQL = "SELECT * FROM intake_rows"
+
+
 QUARANTINE_SCHEMA = StructType(INTAKE_ROWS.fields + [
     StructField("loaded_ts", TimestampNTZType(), True),
     StructField("reason", StringType(), True), StructField("outcome", StringType(), True)])
@@ -61,6 +66,13 @@ def quarantined_time_load(spark: SparkSession, root: str, out: str | None = None
     return back.select("file_id", "line_no", "entry", "loaded_ts", "reason")
 
 
+QUARANTINED_TIME_LOAD_SQL = f"""WITH p AS (SELECT file_id, line_no, entry, loaded_at, {PARSED_TIME_SQL} AS loaded_ts
+  FROM intake_rows)
+SELECT file_id, line_no, entry, loaded_ts, CASE
+  WHEN loaded_at IS NULL OR trim(loaded_at, '{WHITE_SPACE}') = '' THEN 'missing'
+  WHEN loaded_ts IS NULL THEN 'unparsable' END AS reason FROM p"""
+
+
 def projected_parquet_export(spark: SparkSession, root: str, out: str | None = None,
                              cols=("file_id", "line_no", "entry")) -> DataFrame:
     """Chosen intake columns written as Snappy Parquet, read back."""
@@ -69,6 +81,9 @@ def projected_parquet_export(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(out)
 
 
+PROJECTED_PARQUET_EXPORT_SQL = "SELECT file_id, line_no, entry FROM intake_rows"
+
+
 def sharded_listing_export(spark: SparkSession, root: str, rows_per_shard: int = 1000,
                            out: str | None = None) -> DataFrame:
     """Listing numbered by file_id and written as one folder per shard of
@@ -81,6 +96,10 @@ def sharded_listing_export(spark: SparkSession, root: str, rows_per_shard: int =
     return spark.read.schema(schema).parquet(out).select("file_id", "path", "row_id", "shard")
 
 
+SHARDED_LISTING_EXPORT_SQL = """SELECT file_id, path, row_number() OVER (ORDER BY file_id)::BIGINT AS row_id,
+  ((row_number() OVER (ORDER BY file_id) - 1) // 1000 + 1)::BIGINT AS shard FROM source_files"""
+
+
 def partitioned_group_export(spark: SparkSession, root: str, max_rows_per_file: int = 1_000_000,
                              out: str | None = None) -> DataFrame:
     """Rows with a valid grouped key written to one folder per group, no file
@@ -97,6 +116,10 @@ def partitioned_group_export(spark: SparkSession, root: str, max_rows_per_file:
                        F.coalesce(F.col("group_code"), F.lit("")).alias("group_code"))
 
 
+PARTITIONED_GROUP_EXPORT_SQL = f"""WITH {KEYED_INTAKE_SQL}
+SELECT file_id, line_no, entry, grp AS group_code FROM modeled WHERE grp IS NOT NULL"""
+
+
 def checkpoint_state_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Checkpoints saved as JSON state and loaded back with the declared schema."""
     out = out or run_folder(spark, "checkpoint_state")
@@ -104,6 +127,9 @@ def checkpoint_state_roundtrip(spark: SparkSession, root: str, out: str | None =
     return load_state(spark, out, CHECKPOINTS)
 
 
+CHECKPOINT_STATE_ROUNDTRIP_SQL = "SELECT * FROM checkpoints"
+
+
 class CheckpointState:
     """State table with the latest checkpoint per partition. merge() is an
     upsert: a stale write never replaces a newer state, and merging the same
@@ -133,6 +159,10 @@ def checkpoint_state_upsert(spark: SparkSession, root: str, out: str | None = No
     return state.read()
 
 
+CHECKPOINT_STATE_UPSERT_SQL = f"""WITH {LATEST_CHECKPOINT_SQL}
+SELECT partition_key, last_batch, rows_seen, rows_written, rows_rejected, updated_at, status, run_id FROM latest"""
+
+
 # --- resumable exports ---------------------------------------------------------
 
 def intake_dedup_partitioned_export(spark: SparkSession, root: str,
@@ -161,6 +191,12 @@ def export_until_complete(spark: SparkSession, root: str, max_batches: int = 2,
                               F.col("last_batch").alias("batches"), "rows_written", "status")
 
 
+EXPORT_UNTIL_COMPLETE_SQL = f"""WITH {KEYED_INTAKE_SQL},
+n AS (SELECT grp AS group_code, count(DISTINCT key) AS n FROM modeled WHERE grp <> '' AND handle <> '' GROUP BY grp)
+SELECT group_code, CAST(ceil(n / 1000000.0) AS BIGINT) AS batches, n::BIGINT AS rows_written,
+  'completed' AS status FROM n"""
+
+
 def intake_numbered_sharded_export(spark: SparkSession, root: str, shard_rows: int = 30_000_000,
                                    shards_per_run: int | None = None,
                                    out: str | None = None) -> DataFrame:
@@ -175,6 +211,13 @@ def intake_numbered_sharded_export(spark: SparkSession, root: str, shard_rows: i
     return job.read_export()
 
 
+INTAKE_NUMBERED_SHARDED_EXPORT_SQL = f"""WITH {KEYED_INTAKE_SQL},
+d AS (SELECT key AS entry, min(nullif(trim(display_name, '{WHITE_SPACE}'), '')) AS display_name
+  FROM modeled WHERE valid GROUP BY key)
+SELECT entry, display_name, row_number() OVER (ORDER BY entry)::BIGINT AS row_id,
+  ((row_number() OVER (ORDER BY entry) - 1) // 30000000 + 1)::BIGINT AS shard FROM d"""
+
+
 def export_completion_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whether every intake group's latest checkpoint is completed. Writes
     the completion flag (1 or 0) and, when complete, records status

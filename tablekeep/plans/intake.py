@@ -21,6 +21,7 @@ from tablekeep.operators.keys import (MAX_KEY_LEN, entry_key, has_group,
                                       is_survivor, with_key)
 from tablekeep.operators.rules import (INTAKE_RULES, exclude_values, filter_range,
                                        intake_rules, reject_reason, rule_funnel)
+from tablekeep.functions.text import WHITE_SPACE
 from tablekeep.plans.common import KEYED_INTAKE_SQL, PARSED_TIME_SQL, intake, source_files
 
 INTAKE_COLUMNS = ["file_id", "line_no", "origin", "entry", "display_name", "notes", "loaded_at"]
@@ -43,12 +44,20 @@ def entry_length_filter(spark: SparkSession, root: str, max_len: int = MAX_KEY_L
     return df.filter(F.coalesce(F.length(trim_space("entry")).between(1, max_len), F.lit(False)))
 
 
+ENTRY_LENGTH_FILTER_SQL = f"""SELECT * FROM intake_rows
+WHERE entry IS NOT NULL AND length(trim(entry, '{WHITE_SPACE}')) BETWEEN 1 AND 254"""
+
+
 def blank_name_to_null(spark: SparkSession, root: str) -> DataFrame:
     """Blank display names become null; others stay as stored."""
     return intake(spark, root).select("file_id", "line_no",
                                       blank_to_null("display_name").alias("display_name"))
 
 
+BLANK_NAME_TO_NULL_SQL = f"""SELECT file_id, line_no,
+  CASE WHEN trim(display_name, '{WHITE_SPACE}') <> '' THEN display_name END AS display_name FROM intake_rows"""
+
+
 def name_fallback_fill(spark: SparkSession, root: str, fallback: str = "unknown") -> DataFrame:
     """Missing or empty display names replaced by a fallback."""
     return intake(spark, root).select("file_id", "line_no",
@@ -87,6 +96,11 @@ def entry_format_check(spark: SparkSession, root: str, pattern: str = ENTRY_FORM
                                       format_check("entry", pattern).alias("ok"))
 
 
+ENTRY_FORMAT_CHECK_SQL = f"""SELECT file_id, line_no, entry,
+  coalesce(regexp_full_match(trim(entry, '{WHITE_SPACE}'), '[A-Za-z]+[0-9]+:[A-Za-z]+'), false) AS ok
+FROM intake_rows"""
+
+
 # --- filters ----------------------------------------------------------------
 
 def group_exclusion_filter(spark: SparkSession, root: str,
@@ -179,7 +193,6 @@ reasoned AS (
 
 
 def _reason_sql() -> str:
-    from tablekeep.functions.text import WHITE_SPACE
     return INTAKE_REASON_SQL.replace("{ws}", WHITE_SPACE)
 
 
@@ -304,7 +317,6 @@ def entry_dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _min_clean_name_sql() -> str:
-    from tablekeep.functions.text import WHITE_SPACE
     return f"min(nullif(trim(display_name, '{WHITE_SPACE}'), ''))"
 
 

@@ -287,6 +287,18 @@ def export_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                                F.lit(False)).alias("matches"))
 
 
+EXPORT_RECONCILIATION_SQL = f"""WITH {_LATEST_FILES_SQL},
+logged AS (SELECT run_id, partition_key, count(*) AS batches, sum(rows_written) AS logged_rows
+  FROM files GROUP BY run_id, partition_key),
+ck AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, partition_key
+  ORDER BY updated_at DESC NULLS LAST, last_batch DESC, rows_seen DESC) AS rn FROM checkpoints) WHERE rn = 1)
+SELECT coalesce(l.run_id, c.run_id) AS run_id, coalesce(l.partition_key, c.partition_key) AS partition_key,
+  coalesce(l.batches, 0)::BIGINT AS batches, coalesce(l.logged_rows, 0)::BIGINT AS logged_rows,
+  c.rows_written AS checkpoint_rows, c.last_batch,
+  coalesce(coalesce(l.logged_rows, 0) = c.rows_written, false) AS matches
+FROM logged l FULL OUTER JOIN ck c ON l.run_id = c.run_id AND l.partition_key = c.partition_key"""
+
+
 def run_completion_check(spark: SparkSession, root: str) -> DataFrame:
     """Per run: partitions it wrote batches for, how many ended with a
     completed checkpoint of that run, and whether all did."""
@@ -302,6 +314,16 @@ def run_completion_check(spark: SparkSession, root: str) -> DataFrame:
                         & (F.col("partitions") == F.col("completed_partitions"))))
 
 
+RUN_COMPLETION_CHECK_SQL = """WITH parts AS (SELECT DISTINCT run_id, partition_key FROM export_batches),
+ck AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, partition_key
+  ORDER BY updated_at DESC NULLS LAST, last_batch DESC, rows_seen DESC,
+  coalesce(status = 'completed', false) DESC) AS rn FROM checkpoints) WHERE rn = 1),
+j AS (SELECT p.run_id, coalesce(c.status = 'completed', false) AS done FROM parts p
+  LEFT JOIN ck c ON c.run_id = p.run_id AND c.partition_key = p.partition_key)
+SELECT run_id, count(*)::BIGINT AS partitions, count(*) FILTER (WHERE done)::BIGINT AS completed_partitions,
+  count(*) > 0 AND count(*) = count(*) FILTER (WHERE done) AS completed FROM j GROUP BY run_id"""
+
+
 # --- job runs -------------------------------------------------------------------
 
 def _stall_streaks(spark: SparkSession, root: str) -> DataFrame:
