@@ -387,13 +387,12 @@ def late_load_detection(spark: SparkSession, root: str) -> DataFrame:
     spread over all tasks.
     """
     from tablekeep.operators.numbering import ordered_positions, previous_row
+    # rows equal in all columns count once; after that only (file, line,
+    # time) matter, since rows tied on (line, time) cannot be late to each other
     df = (intake(spark, root).distinct()
-          .withColumn("loaded_ts", parse_utc_text("loaded_at"))
+          .select("file_id", "line_no", parse_utc_text("loaded_at").alias("loaded_ts"))
           .filter(F.col("loaded_ts").isNotNull()))
-    order = [F.col("line_no"), F.col("loaded_ts"),
-             *[F.col(c) for c in ["origin", "entry", "display_name", "notes", "loaded_at"]]]
-    pos = ordered_positions(df.select("file_id", "line_no", "loaded_ts", "origin", "entry",
-                                      "display_name", "notes", "loaded_at"), ["file_id"], order)
+    pos = ordered_positions(df, ["file_id"], [F.col("line_no"), F.col("loaded_ts")])
     withprev = previous_row(pos, ["file_id"], "pos", ["loaded_ts"], prefix="prev_")
     return (withprev.filter(F.col("loaded_ts") < F.col("prev_loaded_ts"))
             .select("file_id", "line_no", "loaded_ts", F.col("prev_loaded_ts").alias("prev_ts")))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablekeep.operators.keys import has_group, with_key
 from tablekeep.operators.latest import latest_batch_files, latest_by, latest_checkpoints
@@ -348,13 +349,24 @@ r AS (SELECT *, coalesce(max(CASE WHEN NOT stalled THEN pos END) OVER (PARTITION
 SELECT job, run_no, started_at, (pos - last_reset)::BIGINT AS runs_without_progress FROM r"""
 
 
-def job_progress_tracking(spark: SparkSession, root: str) -> DataFrame:
+PROGRESS_STATE = StructType([StructField("job", StringType()), StructField("runs", LongType()),
+                             StructField("last_run_no", LongType()),
+                             StructField("runs_without_progress", LongType())])
+
+
+def job_progress_tracking(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
     """Per job: distinct runs, last run number, and the stall counter after
-    its last run."""
+    its last run. The counters are saved as JSON run state (under
+    state_path, or a new folder in the work folder) and read back."""
+    from tablekeep.session import run_folder
+    from tablekeep.sources.state import load_state, save_state
     s = _stall_streaks(spark, root)
-    return s.groupBy("job").agg(
+    counters = s.groupBy("job").agg(
         F.count(F.lit(1)).alias("runs"), F.max("run_no").alias("last_run_no"),
         F.max_by("runs_without_progress", "_pos").alias("runs_without_progress"))
+    path = state_path or run_folder(spark, "job_progress")
+    save_state(counters, path, PROGRESS_STATE)
+    return load_state(spark, path, PROGRESS_STATE)
 
 
 JOB_PROGRESS_TRACKING_SQL = f"""WITH s AS ({RUN_STALL_STREAK_SQL.replace(
