@@ -368,14 +368,14 @@ def batch_stamping(spark: SparkSession, root: str, origin_label: str = "intake",
                                       "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
     batch = F.floor((F.col("line_no") - 1) / F.lit(batch_rows)) + 1
     label = F.when(F.col("line_no").isNotNull(),
-                   F.concat(F.lit("batch_"), F.lpad(batch.cast("string"), 5, "0")))
+                   F.format_string("batch_%05d", batch.cast("bigint")))
     return intake(spark, root).select("file_id", "line_no", F.lit(origin_label).alias("origin_label"),
                                       run_time.alias("run_time"), label.alias("batch_label"))
 
 
 BATCH_STAMPING_SQL = """SELECT file_id, line_no, 'intake' AS origin_label,
   '2026-07-01T00:00:00+00:00' AS run_time,
-  CASE WHEN line_no IS NOT NULL THEN 'batch_' || lpad(CAST(CAST(floor((line_no - 1) / 100000) + 1 AS BIGINT) AS VARCHAR), 5, '0') END AS batch_label
+  CASE WHEN line_no IS NOT NULL THEN printf('batch_%05d', CAST(floor((line_no - 1) / 100000) + 1 AS BIGINT)) END AS batch_label
 FROM intake_rows"""
 
 

@@ -174,21 +174,26 @@ SELECT groups_total, groups_completed, groups_total > 0 AND groups_total = group
 
 
 def run_state_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Files listed and loaded, rows loaded, distinct entries, groups completed.
-    Each figure is one aggregation; the five single-row results are joined."""
+    """Files listed and loaded, rows loaded, distinct entries, groups completed."""
     from tablekeep.plans.common import source_files
     rows = intake(spark, root)
     keyed = with_key(rows)
-    listed = source_files(spark, root).agg(F.count(F.lit(1)).alias("files_listed"))
-    loaded = rows.agg(F.count_distinct("file_id").alias("files_loaded"),
-                      F.count(F.lit(1)).alias("rows_loaded"))
-    entries = keyed.filter(F.col("_valid")).select("_key").distinct() \
-        .agg(F.count(F.lit(1)).alias("entries"))
-    done = latest_checkpoint_state(spark, root).agg(
-        F.count_if(F.col("status") == "completed").alias("groups_completed"))
-    return listed.crossJoin(loaded).crossJoin(entries).crossJoin(done).select(
-        *[F.col(c).cast("bigint") for c in
-          ["files_listed", "files_loaded", "rows_loaded", "entries", "groups_completed"]])
+    figures = [
+        source_files(spark, root).select(F.lit("files_listed").alias("k"), F.count(F.lit(1)).alias("v")),
+        rows.select(F.lit("files_loaded").alias("k"), F.count_distinct("file_id").alias("v")),
+        rows.select(F.lit("rows_loaded").alias("k"), F.count(F.lit(1)).alias("v")),
+        keyed.filter(F.col("_valid")).select("_key").distinct()
+        .select(F.lit("entries").alias("k"), F.count(F.lit(1)).alias("v")),
+        latest_checkpoint_state(spark, root).select(
+            F.lit("groups_completed").alias("k"), F.count_if(F.col("status") == "completed").alias("v")),
+    ]
+    # five one-row aggregates stacked and folded into one row (no cross join)
+    stacked = figures[0]
+    for f in figures[1:]:
+        stacked = stacked.unionByName(f)
+    names = ["files_listed", "files_loaded", "rows_loaded", "entries", "groups_completed"]
+    return stacked.agg(*[F.coalesce(F.max(F.when(F.col("k") == n, F.col("v"))), F.lit(0))
+                         .cast("bigint").alias(n) for n in names])
 
 
 RUN_STATE_SUMMARY_SQL = f"""WITH {KEYED_INTAKE_SQL}, {LATEST_CHECKPOINT_SQL}
