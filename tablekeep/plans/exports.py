@@ -130,6 +130,21 @@ def checkpoint_state_roundtrip(spark: SparkSession, root: str, out: str | None =
 CHECKPOINT_STATE_ROUNDTRIP_SQL = "SELECT * FROM checkpoints"
 
 
+def checkpoint_status_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Checkpoint rows split in one pass: valid rows to the state table
+    (``outcome=accepted``), rows with an unknown status or broken counters
+    to the quarantine table with their reason; both read back."""
+    from tablekeep.plans.ledger import checkpoint_rules
+    from tablekeep.operators.rules import reject_reason
+    out = out or run_folder(spark, "checkpoint_validation")
+    counts = append_with_quarantine(checkpoints(spark, root), reject_reason(checkpoint_rules()), out)
+    log.info("checkpoints: %d valid, %d quarantined", counts["accepted"], counts["rejected"])
+    schema = StructType(CHECKPOINTS.fields + [StructField("reason", StringType()),
+                                              StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(out).select(
+        "partition_key", "run_id", "last_batch", "status", "reason")
+
+
 class CheckpointState:
     """State table with the latest checkpoint per partition. merge() is an
     upsert: a stale write never replaces a newer state, and merging the same

@@ -132,3 +132,41 @@ def test_job_state_written_with_time(spark, sf001, out_dir):
     names = fs.list_names(spark, out_dir + "/state")
     assert names
     assert dt.datetime.now().year >= 2026
+
+
+def test_checkpoint_validation_writes_both_tables(spark, sf001, out_dir):
+    from tablekeep.plans.exports import checkpoint_status_validation
+    got = checkpoint_status_validation(spark, sf001, out_dir)
+    valid = spark.read.parquet(out_dir + "/outcome=accepted")
+    bad = spark.read.parquet(out_dir + "/outcome=quarantine")
+    assert valid.count() + bad.count() == got.count() == checkpoints(spark, sf001).count()
+    assert valid.filter("reason is not null").count() == 0
+    assert bad.filter("reason is null").count() == 0
+
+
+def test_file_manifest_reads_metadata_only(spark, out_dir):
+    import os
+    from tablekeep.sources.manifest import file_manifest
+    os.makedirs(out_dir + "/in/sub")
+    for name, size in [("a.txt", 10), ("b.TXT", 5), ("c.csv", 0), ("d.bin", 3), ("sub/e.tsv", 2000),
+                       ("sub/noext", 4), ("f.txt.gz", 7)]:
+        with open(f"{out_dir}/in/{name}", "wb") as f:
+            f.write(b"x" * size)
+    m = file_manifest(spark, out_dir + "/in", ["txt", "csv", "tsv"], 1000)
+    got = sorted((os.path.basename(r.path), r.extension, r.size_bytes) for r in m.collect())
+    assert got == [("a.txt", "txt", 10), ("b.TXT", "txt", 5)]
+    assert "content" not in m._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1][:80]
+
+
+def test_export_inventory_from_files(spark, sf001, out_dir):
+    from tablekeep.sources.exports import export_inventory
+    job = GroupExport(spark, out_dir, batch_rows=200)
+    job.prepare(intake(spark, sf001))
+    job.run_until_complete()
+    inv = export_inventory(spark, job.data, "group_code", "batch_no")
+    exp = job.read_export().groupBy("group_code").agg(F.count(F.lit(1)).alias("rows"),
+                                                      F.max("batch_no").alias("last_batch"))
+    got = {r.group_code: (r.rows, r.last_batch, r.next_batch, r.files) for r in inv.collect()}
+    for r in exp.collect():
+        assert got[r.group_code][:3] == (r.rows, r.last_batch, r.last_batch + 1)
+        assert got[r.group_code][3] == r.last_batch
