@@ -9,19 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.functions.text import (blank_to_null, clean_value, fill_blank,
-                                      format_check, normalize_text, split_once,
-                                      trim_space)
+from tablekeep.functions.text import (WHITE_SPACE, blank_to_null, fill_blank, format_check,
+                                      normalize_text, split_once, trim_space)
 from tablekeep.functions.times import parse_utc_text
+from tablekeep.operators import profile
 from tablekeep.operators.dedup import dedup_by_key, dedup_report
-from tablekeep.operators.keys import (MAX_KEY_LEN, entry_key, has_group,
-                                      is_survivor, with_key)
+from tablekeep.operators.keys import MAX_KEY_LEN, entry_key, has_group, is_survivor, with_key
+from tablekeep.operators.profile import distinct_keys, group_counts, stamp_batch, union_batches
 from tablekeep.operators.rules import (INTAKE_RULES, exclude_values, filter_range,
                                        intake_rules, reject_reason, rule_funnel)
-from tablekeep.functions.text import WHITE_SPACE
 from tablekeep.plans.common import KEYED_INTAKE_SQL, PARSED_TIME_SQL, intake, source_files
 
 INTAKE_COLUMNS = ["file_id", "line_no", "origin", "entry", "display_name", "notes", "loaded_at"]
@@ -234,8 +233,7 @@ FROM reasoned GROUP BY file_id"""
 
 def rows_per_group(spark: SparkSession, root: str) -> DataFrame:
     """Rows per derived group, the null group included."""
-    df = with_key(intake(spark, root))
-    return df.groupBy(F.col("_group").alias("group_code")).agg(F.count(F.lit(1)).alias("rows"))
+    return group_counts(with_key(intake(spark, root)), F.col("_group"))
 
 
 ROWS_PER_GROUP_SQL = f"""WITH {KEYED_INTAKE_SQL}
@@ -250,8 +248,7 @@ def _grouped(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_groups_sorted(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-empty groups in code-point order."""
-    return (_grouped(spark, root).select(F.col("_group").alias("group_code"))
-            .distinct().orderBy("group_code"))
+    return distinct_keys(_grouped(spark, root).withColumnRenamed("_group", "group_code"), ["group_code"])
 
 
 DISTINCT_GROUPS_SORTED_SQL = f"""WITH {KEYED_INTAKE_SQL}
@@ -261,11 +258,7 @@ SELECT DISTINCT grp AS group_code FROM modeled WHERE grp <> '' ORDER BY group_co
 def largest_groups(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k groups with most rows, by falling size, ties by name."""
     df = with_key(intake(spark, root)).filter(F.col("_group").isNotNull())
-    counts = df.groupBy(F.col("_group").alias("group_code")).agg(F.count(F.lit(1)).alias("rows"))
-    top = counts.orderBy(F.desc("rows"), F.asc("group_code")).limit(k)
-    # the window runs over the k rows left after the top-k, not the table
-    w = Window.orderBy(F.desc("rows"), F.asc("group_code"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "group_code", "rows")
+    return profile.largest_groups(df, F.col("_group"), k)
 
 
 LARGEST_GROUPS_SQL = f"""WITH {KEYED_INTAKE_SQL},
@@ -354,7 +347,7 @@ def overlapping_load_union(spark: SparkSession, root: str) -> DataFrame:
     df = intake(spark, root)
     one = df.filter(F.col("file_id") % 2 == 1)
     two = df.filter(F.col("line_no") <= 100).select(*reversed(df.columns))
-    return one.unionByName(two)
+    return union_batches([one, two])
 
 
 OVERLAPPING_LOAD_UNION_SQL = """SELECT * FROM intake_rows WHERE file_id % 2 = 1
@@ -364,13 +357,8 @@ UNION ALL BY NAME SELECT * FROM intake_rows WHERE line_no <= 100"""
 def batch_stamping(spark: SparkSession, root: str, origin_label: str = "intake",
                    run_ts: str = "2026-07-01 00:00:00", batch_rows: int = 100_000) -> DataFrame:
     """Rows stamped with an origin label, the run time in UTC and a zero-padded batch label."""
-    run_time = F.concat(F.date_format(F.lit(run_ts).cast("timestamp_ntz"),
-                                      "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
-    batch = F.floor((F.col("line_no") - 1) / F.lit(batch_rows)) + 1
-    label = F.when(F.col("line_no").isNotNull(),
-                   F.format_string("batch_%05d", batch.cast("bigint")))
-    return intake(spark, root).select("file_id", "line_no", F.lit(origin_label).alias("origin_label"),
-                                      run_time.alias("run_time"), label.alias("batch_label"))
+    stamped = stamp_batch(intake(spark, root), origin_label, run_ts, "line_no", batch_rows)
+    return stamped.select("file_id", "line_no", "origin_label", "run_time", "batch_label")
 
 
 BATCH_STAMPING_SQL = """SELECT file_id, line_no, 'intake' AS origin_label,

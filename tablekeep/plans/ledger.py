@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablekeep.operators.keys import has_group, with_key
 from tablekeep.operators.latest import latest_batch_files, latest_by, latest_checkpoints
+from tablekeep.operators.profile import export_totals, pending_work
 from tablekeep.operators.progress import running_progress, stall_streak
 from tablekeep.operators.rules import reject_reason
 from tablekeep.plans.common import (KEYED_INTAKE_SQL, LATEST_CHECKPOINT_SQL, checkpoints,
@@ -90,7 +91,7 @@ def pending_export_groups(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_checkpoint_state(spark, root)
     done = latest.filter(F.col("status") == "completed").select(
         F.col("partition_key").alias("group_code"))
-    return _groups(spark, root).join(done, "group_code", "left_anti")
+    return pending_work(_groups(spark, root), done, "group_code")
 
 
 PENDING_EXPORT_GROUPS_SQL = f"""WITH {KEYED_INTAKE_SQL}, {LATEST_CHECKPOINT_SQL}
@@ -244,14 +245,7 @@ SELECT partition_key, count(*)::BIGINT AS files, sum(rows_written)::BIGINT AS ro
 
 def export_totals_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Batches, written and rejected rows per partition and overall (ROLLUP)."""
-    files = latest_batch_files(export_batches(spark, root))
-    out = files.rollup("partition_key").agg(
-        F.grouping("partition_key").alias("_g"),
-        F.count(F.lit(1)).alias("batches"),
-        F.sum("rows_written").cast("bigint").alias("rows_written"),
-        F.sum("rows_rejected").cast("bigint").alias("rows_rejected"))
-    return out.select("partition_key", (F.col("_g") == 1).alias("is_total"),
-                      "batches", "rows_written", "rows_rejected")
+    return export_totals(latest_batch_files(export_batches(spark, root)), "partition_key")
 
 
 EXPORT_TOTALS_ROLLUP_SQL = f"""WITH {_LATEST_FILES_SQL}
