@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.text import (WHITE_SPACE, blank_to_null, fill_blank, format_check,
-                                      normalize_text, split_once, trim_space)
+                                      normalize_text, split_once)
 from tablekeep.functions.times import parse_utc_text
 from tablekeep.operators import profile
 from tablekeep.operators.dedup import dedup_by_key, dedup_report
 from tablekeep.operators.keys import MAX_KEY_LEN, entry_key, has_group, is_survivor, with_key
 from tablekeep.operators.profile import distinct_keys, group_counts, stamp_batch, union_batches
-from tablekeep.operators.rules import (INTAKE_RULES, exclude_values, filter_range,
-                                       intake_rules, reject_reason, rule_funnel)
+from tablekeep.operators.rules import (INTAKE_RULES, exclude_values, filter_key, filter_range,
+                                       intake_rules, reject_reason, require_text, rule_funnel)
 from tablekeep.plans.common import KEYED_INTAKE_SQL, PARSED_TIME_SQL, intake, source_files
 
 INTAKE_COLUMNS = ["file_id", "line_no", "origin", "entry", "display_name", "notes", "loaded_at"]
@@ -39,8 +39,7 @@ SELECT file_id, line_no, key FROM keyed"""
 
 def entry_length_filter(spark: SparkSession, root: str, max_len: int = MAX_KEY_LEN) -> DataFrame:
     """Rows whose trimmed entry has 1 to max_len characters."""
-    df = intake(spark, root)
-    return df.filter(F.coalesce(F.length(trim_space("entry")).between(1, max_len), F.lit(False)))
+    return require_text(intake(spark, root), "entry", max_len)
 
 
 ENTRY_LENGTH_FILTER_SQL = f"""SELECT * FROM intake_rows
@@ -131,9 +130,7 @@ WHERE valid AND NOT starts_with(handle, 'ta') AND NOT starts_with(handle, 'vo')"
 
 def group_key_filter(spark: SparkSession, root: str, value: str = "harbor") -> DataFrame:
     """Rows whose derived group equals a value."""
-    df = with_key(intake(spark, root))
-    return df.filter(F.coalesce(F.col("_group") == F.lit(value.lower()), F.lit(False))) \
-        .select(*INTAKE_COLUMNS)
+    return filter_key(with_key(intake(spark, root)), F.col("_group"), value.lower()).select(*INTAKE_COLUMNS)
 
 
 GROUP_KEY_FILTER_SQL = f"""WITH {KEYED_INTAKE_SQL}
