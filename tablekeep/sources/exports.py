@@ -1,8 +1,10 @@
 """Parquet exports: projected, sharded by id range, partitioned by group,
 and the inventory of what an export folder holds.
 
-Writes use dynamic partition overwrite, so a retried shard or batch replaces
-only its own folder and the export stays idempotent.
+Writes only add files. A job that may be retried passes an ``attempt`` id:
+its files land under ``attempt=<id>`` inside each shard or batch folder,
+and readers keep only attempts the job has committed (see
+plans.group_export), so a failed attempt is ignored instead of deleted.
 """
 
 from __future__ import annotations
@@ -24,25 +26,31 @@ def shard_of(row_id, rows: int):
     return (F.floor((row_id - 1) / F.lit(rows)) + 1).cast("bigint")
 
 
-def export_sharded(df: DataFrame, shard_col: str, path: str,
+def _with_attempt(df: DataFrame, by: Sequence[str], attempt: str | None):
+    if attempt is None:
+        return df, list(by)
+    return df.withColumn("attempt", F.lit(attempt)), [*by, "attempt"]
+
+
+def export_sharded(df: DataFrame, shard_col: str, path: str, attempt: str | None = None,
                    compression: str = "snappy") -> None:
     """One folder per shard. Rows are clustered by shard before the write so
     each task writes whole shards and a shard is not split into many files."""
-    (df.repartition(shard_col)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", compression).partitionBy(shard_col).parquet(path))
+    staged, parts = _with_attempt(df.repartition(shard_col), [shard_col], attempt)
+    (staged.write.mode("append").option("compression", compression)
+     .partitionBy(*parts).parquet(path))
 
 
 def export_partitioned(df: DataFrame, by: Sequence[str], path: str, max_rows_per_file: int,
-                       compression: str = "snappy") -> None:
+                       attempt: str | None = None, compression: str = "snappy") -> None:
     """One folder per value of ``by``, no file over max_rows_per_file rows.
 
-    Rows are not repartitioned by group: a hot group is written by every
-    task in parallel instead of one, and the file cap bounds each file.
+    Rows are not repartitioned by group here: a hot group is written by
+    every task in parallel instead of one, and the file cap bounds each file.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", max_rows_per_file)
-     .option("compression", compression).partitionBy(*by).parquet(path))
+    staged, parts = _with_attempt(df, by, attempt)
+    (staged.write.mode("append").option("maxRecordsPerFile", max_rows_per_file)
+     .option("compression", compression).partitionBy(*parts).parquet(path))
 
 
 def export_inventory(spark: SparkSession, path: str, by: str, batch_col: str | None = None,

@@ -5,8 +5,9 @@
   version is written to a new folder and made current afterwards by a small
   commit file, so readers never see a half-written table and the files being
   read are never overwritten.
-* table_append / append_with_quarantine: idempotent loads into a table
-  folder, one sub-folder per load, counted with an Observation (no extra pass).
+* table_append / append_with_quarantine: loads into a table folder, one
+  sub-folder per load committed by a small file, counted with an
+  Observation (no extra pass). Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -106,39 +107,51 @@ class VersionedTable:
         return v
 
 
-def _load_folder(path: str, load_id: str) -> str:
-    return f"{path.rstrip('/')}/load-{load_id}"
-
-
 def create_table(spark: SparkSession, path: str, schema: StructType) -> bool:
     """Create the table folder with its declared schema when absent. Returns
     True when it was created."""
     marker = f"{path.rstrip('/')}/_schema.json"
     if fs.exists(spark, marker):
         return False
-    empty(spark, schema).write.mode("errorifexists").parquet(_load_folder(path, "0-init"))
     fs.write_text(spark, marker, schema.json())
     return True
 
 
+def _committed_loads(spark: SparkSession, path: str) -> dict[str, dict]:
+    root = path.rstrip("/") + "/_loads"
+    return {n: json.loads(fs.read_text(spark, f"{root}/{n}")) for n in fs.list_names(spark, root)}
+
+
 def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All loads of a table made with table_append."""
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/load-*")
+    """All committed loads of a table made with table_append."""
+    loads = _committed_loads(spark, path)
+    if not loads:
+        return empty(spark, schema)
+    folders = [f"{path.rstrip('/')}/{m['folder']}" for m in loads.values()]
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def table_append(spark: SparkSession, df: DataFrame, path: str, schema: StructType,
                  load_id: str | None = None) -> int:
     """Append one load, creating the table when absent; returns its row count.
 
-    A load goes to its own folder, overwritten as a whole if the same load is
-    retried, so earlier rows are never altered and a retry never duplicates.
+    Each attempt writes a new folder; a small commit file then records the
+    load. A load already committed is not written again, and a folder left by
+    a failed attempt is never read, so earlier rows are never altered, a
+    retry never duplicates, and nothing is deleted.
     """
     create_table(spark, path, schema)
     load_id = load_id or uuid.uuid4().hex
-    obs = Observation(f"load_{load_id}".replace("-", "_"))
+    done = _committed_loads(spark, path).get(load_id)
+    if done is not None:
+        return int(done["rows"])
+    folder = f"load-{load_id}-{uuid.uuid4().hex[:8]}"
+    obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
     (conform(df, schema).observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(_load_folder(path, load_id)))
-    return int(obs.get["rows"])
+     .write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{folder}"))
+    rows = int(obs.get["rows"])
+    fs.write_text(spark, f"{path.rstrip('/')}/_loads/{load_id}", json.dumps({"folder": folder, "rows": rows}))
+    return rows
 
 
 def append_with_quarantine(df: DataFrame, reason, path: str) -> dict[str, int]:
@@ -152,7 +165,7 @@ def append_with_quarantine(df: DataFrame, reason, path: str) -> dict[str, int]:
                           .otherwise("quarantine")))
     (staged.observe(obs, F.count_if(F.col("reason").isNull()).alias("accepted"),
                     F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-     .write.mode("overwrite").partitionBy("outcome").parquet(path))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(path))
     return {k: int(v) for k, v in obs.get.items()}
 
 

@@ -170,3 +170,29 @@ def test_export_inventory_from_files(spark, sf001, out_dir):
     for r in exp.collect():
         assert got[r.group_code][:3] == (r.rows, r.last_batch, r.last_batch + 1)
         assert got[r.group_code][3] == r.last_batch
+
+
+def test_failed_attempt_is_ignored(spark, sf001, out_dir):
+    """Files of an attempt that never committed stay on disk but are not read,
+    and the next run writes the batch again."""
+    job = GroupExport(spark, out_dir, batch_rows=500)
+    job.prepare(intake(spark, sf001))
+    plan = job.plan_table.read().filter("batch_no = 1").select("entry", "group_code", "display_name",
+                                                               "batch_no")
+    # an attempt that wrote data but stopped before its ledger entry
+    from tablekeep.sources.exports import export_partitioned
+    export_partitioned(plan, ["group_code", "batch_no"], job.data, 500, "00000001-crashed")
+    assert job.read_export().count() == 0
+    job.run_until_complete()
+    assert job.completion_flag() == "1"
+    out = job.read_export()
+    assert out.count() == out.select("entry").distinct().count() == job.plan_table.read().count()
+    raw = spark.read.parquet(job.data)
+    assert raw.filter("attempt = '00000001-crashed'").count() > 0
+
+
+def test_load_retry_is_not_duplicated(spark, sf001, out_dir):
+    src = intake(spark, sf001).filter("line_no <= 5")
+    n1 = table_append(spark, src, out_dir, INTAKE_ROWS, "x")
+    n2 = table_append(spark, src, out_dir, INTAKE_ROWS, "x")
+    assert n1 == n2 == read_loads(spark, out_dir, INTAKE_ROWS).count()
