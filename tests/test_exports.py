@@ -95,9 +95,9 @@ def test_append_is_idempotent_per_load(spark, sf001, out_dir):
 def test_quarantine_split(spark, out_dir):
     df = spark.createDataFrame([(1, "ok"), (2, None), (3, "bad")], "id long, v string")
     reason = F.when(F.col("v").isNull(), "missing").when(F.col("v") == "bad", "unparsable")
-    counts = append_with_quarantine(df, reason, out_dir)
+    counts = append_with_quarantine(df, reason, out_dir + "/load")
     assert counts == {"accepted": 1, "rejected": 2}
-    q = spark.read.parquet(out_dir + "/outcome=quarantine")
+    q = spark.read.parquet(out_dir + "/load/outcome=quarantine")
     assert sorted((r.id, r.reason) for r in q.collect()) == [(2, "missing"), (3, "unparsable")]
 
 
@@ -136,9 +136,10 @@ def test_job_state_written_with_time(spark, sf001, out_dir):
 
 def test_checkpoint_validation_writes_both_tables(spark, sf001, out_dir):
     from tablekeep.plans.exports import checkpoint_status_validation
-    got = checkpoint_status_validation(spark, sf001, out_dir)
-    valid = spark.read.parquet(out_dir + "/outcome=accepted")
-    bad = spark.read.parquet(out_dir + "/outcome=quarantine")
+    out = out_dir + "/validation"
+    got = checkpoint_status_validation(spark, sf001, out)
+    valid = spark.read.parquet(out + "/outcome=accepted")
+    bad = spark.read.parquet(out + "/outcome=quarantine")
     assert valid.count() + bad.count() == got.count() == checkpoints(spark, sf001).count()
     assert valid.filter("reason is not null").count() == 0
     assert bad.filter("reason is null").count() == 0
