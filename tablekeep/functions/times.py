@@ -10,27 +10,16 @@ from pyspark.sql import functions as F
 #   2026-03-04 12:33:10
 LOAD_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
              r"(?:T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\+00:00| [0-9]{2}:[0-9]{2}:[0-9]{2})$")
-FRACTION = r"\.([0-9]{1,6})\+"
 
 
 def parse_utc_text(c: Column | str) -> Column:
     """Timestamp without zone from a UTC load-time text; null when the text
-    has another form or names no real time (month 13, hour 99, Feb 30).
+    has another form or names no real time (month 13, hour 99, Feb 30,
+    second 60).
 
-    One pattern check; the fields then sit at fixed positions, so they are
-    cut out with substring instead of further regular expressions.
+    One anchored pattern check fixes the form; Spark's own string to
+    timestamp cast then reads it (the zone, always +00:00 here, is dropped)
+    and yields null for a calendar-invalid value.
     """
     c = F.col(c) if isinstance(c, str) else c
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(c, start, length).cast("int")
-
-    frac = F.rpad(F.regexp_extract(c, FRACTION, 1), 6, "0")
-    secs = F.concat(F.substring(c, 18, 2), F.lit("."), frac).cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), secs)
-    # make_timestamp turns second 60 into the next minute; such text is invalid
-    return F.when(c.rlike(LOAD_TIME) & (part(18, 2) < 60), ts)
-
-
-def utc_day(ts: Column) -> Column:
-    return F.to_date(ts)
+    return F.when(c.rlike(LOAD_TIME), c.try_cast("timestamp_ntz"))

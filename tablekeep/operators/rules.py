@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.text import col_, trim_space
 from tablekeep.functions.times import parse_utc_text
-from tablekeep.operators.keys import MAX_KEY_LEN, key_group, key_handle, normalize_key
+from tablekeep.operators.keys import MAX_KEY_LEN
 
 Rule = tuple[str, Column]
 
@@ -83,15 +83,24 @@ def filter_range(df: DataFrame, c: str, lo, hi) -> DataFrame:
 INTAKE_RULES = ("missing_entry", "too_long", "no_separator", "bad_time")
 
 
+def with_rule_fields(df: DataFrame, entry: str = "entry") -> DataFrame:
+    """Add _trimmed (the entry without edge white space) and _key (it, lower-
+    cased), which intake_rules reads. Computed once in their own projection,
+    so the rules, which use each several times, do not repeat the work."""
+    return (df.withColumn("_trimmed", trim_space(entry))
+            .withColumn("_key", F.lower(F.col("_trimmed"))))
+
+
 def intake_rules(entry: str = "entry", loaded_at: str = "loaded_at",
                  max_len: int = MAX_KEY_LEN) -> list[Rule]:
-    trimmed = trim_space(entry)
-    key = normalize_key(entry)
+    """Rules over a frame prepared with with_rule_fields. no_separator fails
+    a key without ':' or with an empty handle (':' first) or empty group
+    (':' last)."""
+    trimmed, key = F.col("_trimmed"), F.col("_key")
     pos = F.instr(key, ":")
     return [
         ("missing_entry", F.col(entry).isNull() | (trimmed == F.lit(""))),
         ("too_long", F.length(trimmed) > F.lit(max_len)),
-        ("no_separator", (pos == 0) | (key_handle(key) == F.lit(""))
-         | (F.coalesce(key_group(key), F.lit("")) == F.lit(""))),
+        ("no_separator", (pos <= F.lit(1)) | (pos >= F.length(key))),
         ("bad_time", parse_utc_text(loaded_at).isNull()),
     ]

@@ -20,7 +20,8 @@ from tablekeep.operators.dedup import dedup_by_key, dedup_report
 from tablekeep.operators.keys import MAX_KEY_LEN, entry_key, has_group, is_survivor, with_key
 from tablekeep.operators.profile import distinct_keys, group_counts, stamp_batch, union_batches
 from tablekeep.operators.rules import (INTAKE_RULES, exclude_values, filter_key, filter_range,
-                                       intake_rules, reject_reason, require_text, rule_funnel)
+                                       intake_rules, reject_reason, require_text, rule_funnel,
+                                       with_rule_fields)
 from tablekeep.plans.common import KEYED_INTAKE_SQL, PARSED_TIME_SQL, intake, source_files
 
 INTAKE_COLUMNS = ["file_id", "line_no", "origin", "entry", "display_name", "notes", "loaded_at"]
@@ -173,8 +174,8 @@ SELECT i.* FROM intake_rows i, bounds b WHERE i.file_id BETWEEN b.lo AND b.hi"""
 
 def intake_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Each row with the first validation rule it fails, or null."""
-    return intake(spark, root).select("file_id", "line_no",
-                                      reject_reason(intake_rules()).alias("reason"))
+    return with_rule_fields(intake(spark, root)).select(
+        "file_id", "line_no", reject_reason(intake_rules()).alias("reason"))
 
 
 INTAKE_REASON_SQL = f"""
@@ -198,7 +199,7 @@ SELECT file_id, line_no, reason FROM reasoned"""
 
 def intake_rule_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Rows seen, passed and rejected per rule, zeros included."""
-    return rule_funnel(intake(spark, root), intake_rules())
+    return rule_funnel(with_rule_fields(intake(spark, root)), intake_rules())
 
 
 INTAKE_RULE_FUNNEL_SQL = f"""WITH {KEYED_INTAKE_SQL}, {_reason_sql()},
@@ -213,7 +214,7 @@ FROM outcomes o"""
 def per_file_rule_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per source file: rows seen, passed, and failed per rule. A hot file is
     combined map-side, so it costs no more than any other."""
-    out = rule_funnel(intake(spark, root), intake_rules(), by=["file_id"])
+    out = rule_funnel(with_rule_fields(intake(spark, root)), intake_rules(), by=["file_id"])
     return out.select("file_id", *[F.col(c).cast("bigint") for c in ["seen", "passed", *INTAKE_RULES]])
 
 
