@@ -53,10 +53,31 @@ def has_group(df_group: Column) -> Column:
     return F.coalesce(df_group != F.lit(""), F.lit(False))
 
 
-def is_survivor(df: DataFrame) -> Column:
-    """Valid key with ':' and a non-empty handle and group (needs with_key)."""
-    return (F.col("_valid") & has_group(F.col("_group"))
-            & F.coalesce(F.col("_handle") != F.lit(""), F.lit(False)))
+# The predicates below test _key alone. A filter is pushed below the
+# projection that computes _key, and the key's trimming and lower-casing are
+# then repeated once per reference; these refer to the key two or three
+# times, where the same tests on _valid, _group and _handle refer to it
+# about ten times.
+
+def group_present(max_len: int = MAX_KEY_LEN) -> Column:
+    """Same as ``_group IS NOT NULL``: a valid key holding ':'."""
+    key = F.col("_key")
+    return F.coalesce((F.instr(key, SEP) > 0) & (F.length(key) <= max_len), F.lit(False))
+
+
+def group_nonempty(max_len: int = MAX_KEY_LEN) -> Column:
+    """Same as has_group(_group): a valid key with text after its first ':'."""
+    key = F.col("_key")
+    pos = F.instr(key, SEP)
+    return F.coalesce((pos > 0) & (pos < F.length(key)) & (F.length(key) <= max_len), F.lit(False))
+
+
+def is_survivor(df: DataFrame | None = None, max_len: int = MAX_KEY_LEN) -> Column:
+    """Valid key with ':' and a non-empty handle and group (needs with_key):
+    the first ':' is neither the first nor the last character."""
+    key = F.col("_key")
+    pos = F.instr(key, SEP)
+    return F.coalesce((pos > 1) & (pos < F.length(key)) & (F.length(key) <= max_len), F.lit(False))
 
 
 def trimmed_entry_length(entry: Column | str) -> Column:

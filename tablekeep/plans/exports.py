@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tablekeep.functions.text import is_blank
 from tablekeep.functions.times import parse_utc_text
-from tablekeep.operators.keys import with_key
+from tablekeep.operators.keys import group_present, with_key
 from tablekeep.operators.latest import latest_checkpoints
 from tablekeep.operators.numbering import dense_ids
 from tablekeep.functions.text import WHITE_SPACE
@@ -105,7 +105,7 @@ def partitioned_group_export(spark: SparkSession, root: str, max_rows_per_file:
     """Rows with a valid grouped key written to one folder per group, no file
     over max_rows_per_file rows; read back with the group from the folder."""
     out = out or run_folder(spark, "partitioned_group_export")
-    df = with_key(intake(spark, root)).filter(F.col("_group").isNotNull())
+    df = with_key(intake(spark, root)).filter(group_present())
     staged = df.select(*INTAKE_ROWS.fieldNames(), F.col("_group").alias("group_code"))
     export_partitioned(staged, ["group_code"], out, max_rows_per_file)
     schema = StructType(INTAKE_ROWS.fields + [StructField("group_code", StringType())])

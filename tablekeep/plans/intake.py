@@ -17,7 +17,8 @@ from tablekeep.functions.text import (WHITE_SPACE, blank_to_null, fill_blank, fo
 from tablekeep.functions.times import parse_utc_text
 from tablekeep.operators import profile
 from tablekeep.operators.dedup import dedup_by_key, dedup_report
-from tablekeep.operators.keys import MAX_KEY_LEN, entry_key, has_group, is_survivor, with_key
+from tablekeep.operators.keys import (MAX_KEY_LEN, entry_key, group_nonempty, group_present, is_survivor,
+                                      with_key)
 from tablekeep.operators.profile import distinct_keys, group_counts, stamp_batch, union_batches
 from tablekeep.operators.rules import (INTAKE_RULES, exclude_values, filter_key, filter_range,
                                        intake_rules, reject_reason, require_text, rule_funnel,
@@ -241,7 +242,7 @@ SELECT grp AS group_code, count(*)::BIGINT AS rows FROM modeled GROUP BY grp"""
 def _grouped(spark: SparkSession, root: str) -> DataFrame:
     """Rows with a valid key and a non-empty group."""
     df = with_key(intake(spark, root))
-    return df.filter(has_group(F.col("_group")))
+    return df.filter(group_nonempty())
 
 
 def distinct_groups_sorted(spark: SparkSession, root: str) -> DataFrame:
@@ -255,7 +256,7 @@ SELECT DISTINCT grp AS group_code FROM modeled WHERE grp <> '' ORDER BY group_co
 
 def largest_groups(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k groups with most rows, by falling size, ties by name."""
-    df = with_key(intake(spark, root)).filter(F.col("_group").isNotNull())
+    df = with_key(intake(spark, root)).filter(group_present())
     return profile.largest_groups(df, F.col("_group"), k)
 
 
@@ -417,7 +418,7 @@ def group_batch_numbers(spark: SparkSession, root: str, batch_rows: int = 1000)
     """Rows numbered into fixed-size batches within each group, in key order
     (then file_id, line_no and the other columns, nulls first)."""
     from tablekeep.operators.numbering import batch_numbers
-    df = with_key(intake(spark, root)).filter(F.col("_group").isNotNull())
+    df = with_key(intake(spark, root)).filter(group_present())
     staged = df.select(F.col("_group").alias("group_code"), F.col("_key").alias("key"),
                        *INTAKE_COLUMNS)
     order = [F.col("key"), *[F.col(c) for c in INTAKE_COLUMNS]]

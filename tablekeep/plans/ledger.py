@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tablekeep.operators.keys import has_group, with_key
+from tablekeep.operators.keys import group_nonempty, with_key
 from tablekeep.operators.latest import latest_batch_files, latest_by, latest_checkpoints
 from tablekeep.operators.profile import export_totals, pending_work
 from tablekeep.operators.progress import running_progress, stall_streak
@@ -81,7 +81,7 @@ def latest_checkpoint_state(spark: SparkSession, root: str) -> DataFrame:
 def _groups(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-empty groups of valid keys, with their valid rows."""
     df = with_key(intake(spark, root))
-    return (df.filter(has_group(F.col("_group")))
+    return (df.filter(group_nonempty())
             .groupBy(F.col("_group").alias("group_code"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
