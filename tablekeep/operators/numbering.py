@@ -37,10 +37,15 @@ def ordered_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     every order column take consecutive positions in an arbitrary order."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in by] + list(order)
+    # a row id as the last sort key: rows equal in every order column (say,
+    # many copies of one row) then have distinct keys, so range
+    # partitioning can split them over tasks instead of sending all to one
+    df = df.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [F.col(c) for c in by] + list(order) + [F.col("_tie")]
     ided = (df.repartitionByRange(n, *keys)
             .sortWithinPartitions(*keys)
-            .withColumn("_mid", F.monotonically_increasing_id()))
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .drop("_tie"))
     if checkpoint:
         ensure_checkpoint_dir(spark)
         ided = ided.checkpoint(eager=True)

@@ -374,11 +374,14 @@ def late_load_detection(spark: SparkSession, root: str) -> DataFrame:
     spread over all tasks.
     """
     from tablekeep.operators.numbering import ordered_positions, previous_row
-    # rows equal in all columns count once; after that only (file, line,
-    # time) matter, since rows tied on (line, time) cannot be late to each other
-    df = (intake(spark, root).distinct()
+    # Rows tied on (line, time) follow each other and only the first of
+    # them can be late, so distinct (file, line, time) gives the same result
+    # as distinct whole rows. It shuffles three fixed-width columns instead
+    # of whole rows, and repeated copies collapse map-side.
+    df = (intake(spark, root)
           .select("file_id", "line_no", parse_utc_text("loaded_at").alias("loaded_ts"))
-          .filter(F.col("loaded_ts").isNotNull()))
+          .filter(F.col("loaded_ts").isNotNull())
+          .distinct())
     pos = ordered_positions(df, ["file_id"], [F.col("line_no"), F.col("loaded_ts")])
     withprev = previous_row(pos, ["file_id"], "pos", ["loaded_ts"], prefix="prev_")
     return (withprev.filter(F.col("loaded_ts") < F.col("prev_loaded_ts"))

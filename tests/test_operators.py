@@ -110,3 +110,17 @@ def test_running_agg_and_previous_row(spark):
     prev = previous_row(df, ["g"], "pos", ["v"])
     ref2 = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("g").orderBy("pos")))
     assert rows(prev.select("g", "pos", "prev_v")) == rows(ref2.select("g", "pos", "prev_v"))
+
+
+def test_positions_split_many_copies_of_one_row(spark):
+    # a third of the rows are copies of one row: they must not all land in
+    # one range partition, and still take positions 1 to n
+    hot = spark.range(3000).select(F.lit(7).alias("g"), F.lit("same").alias("v"))
+    rest = spark.range(6000).select((F.col("id") % 5).alias("g"), F.col("id").cast("string").alias("v"))
+    out = ordered_positions(hot.unionByName(rest), ["g"], [F.col("v")], partitions=8)
+    sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 3000
+    got = {r.g: (r.n, r.lo, r.hi, r.d) for r in out.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("lo"), F.max("pos").alias("hi"),
+        F.count_distinct("pos").alias("d")).collect()}
+    assert got == {**{g: (1200, 1, 1200, 1200) for g in range(5)}, 7: (3000, 1, 3000, 3000)}
