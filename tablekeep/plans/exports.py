@@ -193,6 +193,28 @@ def intake_dedup_partitioned_export(spark: SparkSession, root: str,
     return job.read_export()
 
 
+def export_file_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the batched group export to completion, then check its folder
+    against its ledger: per group and batch, files and rows found (rows from
+    Parquet metadata), rows the ledger logged, and a status ('ok',
+    'row_mismatch', 'missing_files', 'unlogged_files')."""
+    from tablekeep.plans.group_export import GroupExport
+    job = GroupExport(spark, out or run_folder(spark, "export_file_audit"))
+    job.prepare(intake(spark, root))
+    job.run_until_complete()
+    return job.audit()
+
+
+# Each batch is written by one task as one file, so a complete export has
+# one file per batch holding that batch's share of the group's entries.
+EXPORT_FILE_AUDIT_SQL = f"""WITH {KEYED_INTAKE_SQL},
+n AS (SELECT grp AS group_code, count(DISTINCT key) AS n FROM modeled WHERE grp <> '' AND handle <> '' GROUP BY grp),
+b AS (SELECT group_code, n, unnest(generate_series(1, CAST(ceil(n / 1000000.0) AS BIGINT))) AS batch_no FROM n)
+SELECT group_code, batch_no::BIGINT AS batch_no, 1::BIGINT AS files,
+  (least(batch_no * 1000000, n) - (batch_no - 1) * 1000000)::BIGINT AS file_rows,
+  (least(batch_no * 1000000, n) - (batch_no - 1) * 1000000)::BIGINT AS logged_rows, 'ok' AS status FROM b"""
+
+
 def export_until_complete(spark: SparkSession, root: str, max_batches: int = 2,
                           out: str | None = None) -> DataFrame:
     """The batched group export rerun until every group is completed, each

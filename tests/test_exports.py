@@ -197,3 +197,38 @@ def test_load_retry_is_not_duplicated(spark, sf001, out_dir):
     n1 = table_append(spark, src, out_dir, INTAKE_ROWS, "x")
     n2 = table_append(spark, src, out_dir, INTAKE_ROWS, "x")
     assert n1 == n2 == read_loads(spark, out_dir, INTAKE_ROWS).count()
+
+
+def test_export_audit_finds_extra_missing_and_unlogged(spark, sf001, out_dir):
+    import glob
+    import os
+    import shutil
+    job = GroupExport(spark, out_dir + "/audited", batch_rows=150)
+    job.prepare(intake(spark, sf001))
+    job.run_until_complete()
+    audit = job.audit()
+    assert {r.status for r in audit.collect()} == {"ok"}
+    assert audit.agg(F.sum("file_rows")).first()[0] == job.read_export().count()
+    # made-up rows, written apart and copied into the export as tampering
+    spark.createDataFrame([("x1:g", "X")], "entry string, display_name string") \
+        .write.parquet(out_dir + "/stray")
+    stray = glob.glob(out_dir + "/stray/*.parquet")[0]
+    run = [a for a in job._entries() if not a.startswith("00000000")][0]
+    group = audit.orderBy("group_code", "batch_no").first()
+    batch_dir = f"{job.data}/group_code={group.group_code}/batch_no={group.batch_no}/attempt={run}"
+    shutil.copy(stray, batch_dir + "/extra.parquet")
+    unlogged = f"{job.data}/group_code=zz-unlogged/batch_no=1/attempt={run}"
+    os.makedirs(unlogged)
+    shutil.copy(stray, unlogged + "/part.parquet")
+    # a ledger entry for a batch that was never written
+    ghost = spark.createDataFrame(
+        [(group.group_code, group.batch_no + 50, 999, 999, 0, dt.datetime(2026, 7, 1), "processing", 99)],
+        CHECKPOINTS)
+    job._append_ledger(ghost, "00000099-ghost")
+    got = {(r.group_code, r.batch_no): (r.status, r.files, r.file_rows, r.logged_rows)
+           for r in job.audit().filter("status <> 'ok'").collect()}
+    assert got == {
+        (group.group_code, group.batch_no): ("row_mismatch", 2, group.file_rows + 1, group.logged_rows),
+        ("zz-unlogged", 1): ("unlogged_files", 1, 1, None),
+        (group.group_code, group.batch_no + 50): ("missing_files", 0, 0, 999 - 0),
+    }
