@@ -308,6 +308,36 @@ def entry_dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
                         ["entry"], ["display_name"])
 
 
+def entry_provenance(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid key: rows, distinct files, and its first sighting, the row
+    with the earliest parsed load time (rows without one last), then the
+    smallest file_id and line_no.
+
+    One aggregation with map-side combining: the first sighting is a
+    min_by over an ordering struct, and the distinct file count is planned
+    on (key, file) first, so a key spread over many files is not counted in
+    one task.
+    """
+    ts = parse_utc_text("loaded_at")
+    df = with_key(intake(spark, root)).filter(F.col("_valid")).select(
+        F.col("_key").alias("entry"), "file_id", "line_no", ts.alias("ts"))
+    first = F.min_by(F.struct("file_id", "line_no", "ts"),
+                     F.struct(F.col("ts").isNull(), F.col("ts"), F.col("file_id"), F.col("line_no")))
+    out = df.groupBy("entry").agg(F.count(F.lit(1)).alias("rows"),
+                                  F.count_distinct("file_id").alias("files"), first.alias("_f"))
+    return out.select("entry", "rows", "files", F.col("_f.file_id").alias("first_file_id"),
+                      F.col("_f.line_no").alias("first_line_no"), F.col("_f.ts").alias("first_loaded"))
+
+
+ENTRY_PROVENANCE_SQL = f"""WITH {KEYED_INTAKE_SQL},
+p AS (SELECT key, file_id, line_no, {PARSED_TIME_SQL} AS ts FROM modeled WHERE valid),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY ts NULLS LAST, file_id, line_no) AS rn
+  FROM p) WHERE rn = 1),
+c AS (SELECT key, count(*)::BIGINT AS rows, count(DISTINCT file_id)::BIGINT AS files FROM p GROUP BY key)
+SELECT c.key AS entry, c.rows, c.files, f.file_id AS first_file_id, f.line_no AS first_line_no,
+  f.ts AS first_loaded FROM c JOIN f ON f.key = c.key"""
+
+
 def _min_clean_name_sql() -> str:
     return f"min(nullif(trim(display_name, '{WHITE_SPACE}'), ''))"
 

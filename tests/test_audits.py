@@ -83,3 +83,25 @@ def test_quarantine_report_counts_each_reason(spark, out_dir):
     assert got == [("checkpoint", "g", "bad_status", 2), ("checkpoint", "g", "no_time", 1),
                    ("checkpoint", "g", "unbalanced", 1), ("load_time", "1", "missing", 1),
                    ("load_time", "1", "unparsable", 1)]
+
+
+def test_entry_provenance_first_sighting(spark, out_dir):
+    from tablekeep.plans.intake import entry_provenance
+    cols = TABLES["intake_rows"].fieldNames()
+
+    def r(file_id, line_no, entry, loaded_at):
+        v = dict(zip(cols, [None] * len(cols)), file_id=file_id, line_no=line_no, origin="x",
+                 entry=entry, loaded_at=loaded_at)
+        return tuple(v[c] for c in cols)
+    _write(spark, out_dir, "intake_rows", [
+        r(5, 1, "Ab1:g", "not-a-time"),                   # no time: never first while one parses
+        r(9, 3, " ab1:G ", "2026-03-05 00:00:00"),
+        r(7, 2, "ab1:g", "2026-03-05T00:00:00+00:00"),    # same time, smaller file wins
+        r(7, 2, "ab1:g", "2026-03-05T00:00:00+00:00"),
+        r(3, 1, "cd2:g", None),                           # only rows without a time
+        r(2, 8, "cd2:g", ""),
+        r(1, 1, None, "2026-03-01 00:00:00"),             # no key: not counted
+    ])
+    got = {r.entry: tuple(r)[1:] for r in entry_provenance(spark, out_dir).collect()}
+    assert got == {"ab1:g": (4, 3, 7, 2, dt.datetime(2026, 3, 5)),
+                   "cd2:g": (2, 2, 2, 8, None)}
