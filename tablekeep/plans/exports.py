@@ -8,6 +8,7 @@ in the shared work folder) and returns what it wrote, read back.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tablekeep.operators.keys import group_present, with_key
 from tablekeep.operators.latest import latest_checkpoints
 from tablekeep.operators.numbering import dense_ids
 from tablekeep.functions.text import WHITE_SPACE
-from tablekeep.plans.common import (KEYED_INTAKE_SQL, LATEST_CHECKPOINT_SQL, PARSED_TIME_SQL,
+from tablekeep.plans.common import (KEYED_INTAKE_SQL, PARSED_TIME_SQL,
                                     checkpoints, intake, source_files)
 from tablekeep.schemas import CHECKPOINTS, INTAKE_ROWS
 from tablekeep.session import run_folder
@@ -30,21 +31,18 @@ from tablekeep.sources.tables import VersionedTable, append_with_quarantine, rea
 log = logging.getLogger(__name__)
 
 
-def staged_table_append(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Two loads into a staging table that starts absent: rows with odd
-    line_no, then the rest. Each load's row count is logged."""
-    out = out or run_folder(spark, "staged_table_append")
-    rows = intake(spark, root)
-    odd = F.coalesce(F.col("line_no") % 2 == 1, F.lit(False))
-    for load_id, part in (("1", rows.filter(odd)), ("2", rows.filter(~odd))):
+def append_loads(spark: SparkSession, loads: Sequence[tuple[str, DataFrame]],
+                 out: str | None = None) -> DataFrame:
+    """Append each (load_id, rows) in turn to a staging table of intake rows,
+    creating it when absent and logging each load's row count; the table
+    read back. A load id already committed is not appended again."""
+    out = out or run_folder(spark, "staged_loads")
+    for load_id, part in loads:
         n = table_append(spark, part, out, INTAKE_ROWS, load_id)
         log.info("load %s added %d rows to %s", load_id, n, out)
     return read_loads(spark, out, INTAKE_ROWS)
 
 
-STAGED_TABLE_APPEND_SQL = "SELECT * FROM intake_rows"
-
-
 QUARANTINE_SCHEMA = StructType(INTAKE_ROWS.fields + [
     StructField("loaded_ts", TimestampNTZType(), True),
     StructField("reason", StringType(), True), StructField("outcome", StringType(), True)])
@@ -161,23 +159,16 @@ class CheckpointState:
         return self.table.replace(merged)
 
 
-def checkpoint_state_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Checkpoint writes merged into the state table in two pieces (odd runs,
-    then the rest), then all of them once more; the state read back."""
-    out = out or run_folder(spark, "checkpoint_state_upsert")
-    state = CheckpointState(spark, out)
-    writes = checkpoints(spark, root)
-    odd = F.coalesce(F.col("run_id") % 2 == 1, F.lit(False))
-    state.merge(writes.filter(~odd))
-    state.merge(writes.filter(odd))
-    state.merge(writes)
+def merge_checkpoint_writes(spark: SparkSession, pieces: Sequence[DataFrame],
+                            out: str | None = None) -> DataFrame:
+    """Merge pieces of checkpoint writes into the state table in turn (an
+    upsert keyed by partition_key, see CheckpointState); the state read back."""
+    state = CheckpointState(spark, out or run_folder(spark, "checkpoint_state"))
+    for piece in pieces:
+        state.merge(piece)
     return state.read()
 
 
-CHECKPOINT_STATE_UPSERT_SQL = f"""WITH {LATEST_CHECKPOINT_SQL}
-SELECT partition_key, last_batch, rows_seen, rows_written, rows_rejected, updated_at, status, run_id FROM latest"""
-
-
 # --- resumable exports ---------------------------------------------------------
 
 def intake_dedup_partitioned_export(spark: SparkSession, root: str,

@@ -19,7 +19,7 @@ from tablekeep.operators import profile
 from tablekeep.operators.dedup import dedup_by_key, dedup_report
 from tablekeep.operators.keys import (MAX_KEY_LEN, entry_key, group_nonempty, group_present, is_survivor,
                                       with_key)
-from tablekeep.operators.profile import distinct_keys, group_counts, stamp_batch, union_batches
+from tablekeep.operators.profile import distinct_keys, group_counts, stamp_batch
 from tablekeep.operators.rules import (INTAKE_RULES, exclude_values, filter_key, filter_range,
                                        intake_rules, reject_reason, require_text, rule_funnel,
                                        with_rule_fields)
@@ -370,19 +370,6 @@ def approx_distinct_entries_per_group(spark: SparkSession, root: str, rsd: float
             .agg(F.approx_count_distinct("_key", rsd).cast("bigint").alias("entries")))
 
 
-def overlapping_load_union(spark: SparkSession, root: str) -> DataFrame:
-    """Two overlapping slices concatenated by column name, duplicates kept:
-    rows with odd file_id, then rows with line_no <= 100."""
-    df = intake(spark, root)
-    one = df.filter(F.col("file_id") % 2 == 1)
-    two = df.filter(F.col("line_no") <= 100).select(*reversed(df.columns))
-    return union_batches([one, two])
-
-
-OVERLAPPING_LOAD_UNION_SQL = """SELECT * FROM intake_rows WHERE file_id % 2 = 1
-UNION ALL BY NAME SELECT * FROM intake_rows WHERE line_no <= 100"""
-
-
 def batch_stamping(spark: SparkSession, root: str, origin_label: str = "intake",
                    run_ts: str = "2026-07-01 00:00:00", batch_rows: int = 100_000) -> DataFrame:
     """Rows stamped with an origin label, the run time in UTC and a zero-padded batch label."""

@@ -210,7 +210,7 @@ def test_export_audit_finds_extra_missing_and_unlogged(spark, sf001, out_dir):
     assert {r.status for r in audit.collect()} == {"ok"}
     assert audit.agg(F.sum("file_rows")).first()[0] == job.read_export().count()
     # made-up rows, written apart and copied into the export as tampering
-    spark.createDataFrame([("x1:g", "X")], "entry string, display_name string") \
+    spark.createDataFrame([("x1:g", "X")], "entry string, display_name string").coalesce(1) \
         .write.parquet(out_dir + "/stray")
     stray = glob.glob(out_dir + "/stray/*.parquet")[0]
     run = [a for a in job._entries() if not a.startswith("00000000")][0]
@@ -232,3 +232,18 @@ def test_export_audit_finds_extra_missing_and_unlogged(spark, sf001, out_dir):
         ("zz-unlogged", 1): ("unlogged_files", 1, 1, None),
         (group.group_code, group.batch_no + 50): ("missing_files", 0, 0, 999 - 0),
     }
+
+
+def test_append_loads_and_merge_pieces(spark, sf001, out_dir):
+    src = intake(spark, sf001)
+    first = F.coalesce(F.col("file_id") < 50, F.lit(False))
+    from tablekeep.plans.exports import append_loads, merge_checkpoint_writes
+    back = append_loads(spark, [("a", src.filter(first)), ("b", src.filter(~first)), ("a", src)],
+                        out_dir + "/loads")
+    assert rows(back) == rows(src)
+    ck = checkpoints(spark, sf001)
+    late = F.coalesce(F.col("run_id") > 2, F.lit(False))
+    merged = merge_checkpoint_writes(spark, [ck.filter(late), ck.filter(~late)], out_dir + "/state")
+    once = CheckpointState(spark, out_dir + "/once")
+    once.merge(ck)
+    assert rows(merged) == rows(once.read())
