@@ -55,7 +55,7 @@ def has_group(df_group: Column) -> Column:
 
 # The predicates below test _key alone. A filter is pushed below the
 # projection that computes _key, and the key's trimming and lower-casing are
-# then repeated once per reference; these refer to the key two or three
+# then repeated once per use; these refer to the key two or three
 # times, where the same tests on _valid, _group and _handle refer to it
 # about ten times.
 
