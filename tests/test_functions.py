@@ -86,3 +86,15 @@ def test_redaction(spark):
     assert one_col(spark, vals, count_addresses) == [1, 2, 0, 0, 0]
     assert one_col(spark, red, count_addresses) == [0, 0, 0, 0, 0]
     assert one_col(spark, red, redact_addresses) == red
+
+
+def test_load_time_parse_ignores_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("2026-03-04T12:33:10.5+00:00",), ("2026-03-08 02:30:00",)], "t string")
+        got = [r.p for r in df.select(parse_utc_text("t").alias("p")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # 02:30 on 2026-03-08 does not exist in that zone; a UTC text keeps it
+    assert got == [dt.datetime(2026, 3, 4, 12, 33, 10, 500000), dt.datetime(2026, 3, 8, 2, 30)]
