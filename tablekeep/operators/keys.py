@@ -72,6 +72,15 @@ def group_nonempty(max_len: int = MAX_KEY_LEN) -> Column:
     return F.coalesce((pos > 0) & (pos < F.length(key)) & (F.length(key) <= max_len), F.lit(False))
 
 
+def handle_starts_with(prefix: str) -> Column:
+    """Same as _handle.startswith(prefix). The handle is the key up to its
+    first ':', so a prefix without ':' starts the handle exactly when it
+    starts the key, and a prefix with ':' never starts a handle."""
+    if SEP in prefix:
+        return F.when(F.col("_key").isNotNull(), F.lit(False))
+    return F.col("_key").startswith(prefix)
+
+
 def is_survivor(df: DataFrame | None = None, max_len: int = MAX_KEY_LEN) -> Column:
     """Valid key with ':' and a non-empty handle and group (needs with_key):
     the first ':' is neither the first nor the last character."""

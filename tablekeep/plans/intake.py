@@ -17,8 +17,8 @@ from tablekeep.functions.text import (WHITE_SPACE, blank_to_null, fill_blank, fo
 from tablekeep.functions.times import parse_utc_text
 from tablekeep.operators import profile
 from tablekeep.operators.dedup import dedup_by_key, dedup_report
-from tablekeep.operators.keys import (MAX_KEY_LEN, entry_key, group_nonempty, group_present, is_survivor,
-                                      with_key)
+from tablekeep.operators.keys import (MAX_KEY_LEN, entry_key, group_nonempty, group_present,
+                                      handle_starts_with, is_survivor, with_key)
 from tablekeep.operators.profile import distinct_keys, group_counts, stamp_batch
 from tablekeep.operators.rules import (INTAKE_RULES, exclude_values, filter_key, filter_range,
                                        intake_rules, reject_reason, require_text, rule_funnel,
@@ -121,7 +121,7 @@ def handle_prefix_exclusion(spark: SparkSession, root: str,
     df = with_key(intake(spark, root))
     hit = F.lit(False)
     for p in prefixes:
-        hit = hit | F.col("_handle").startswith(p.lower())
+        hit = hit | handle_starts_with(p.lower())
     return df.filter(F.col("_valid") & ~hit).select(*INTAKE_COLUMNS)
 
 

@@ -124,3 +124,11 @@ def test_positions_split_many_copies_of_one_row(spark):
         F.count(F.lit(1)).alias("n"), F.min("pos").alias("lo"), F.max("pos").alias("hi"),
         F.count_distinct("pos").alias("d")).collect()}
     assert got == {**{g: (1200, 1, 1200, 1200) for g in range(5)}, 7: (3000, 1, 3000, 3000)}
+
+
+def test_handle_prefix_on_key_equals_handle_test(spark, odd):
+    from tablekeep.operators.keys import handle_starts_with, with_key
+    df = with_key(spark.read.parquet(f"{odd}/intake_rows.parquet")).select("_key", "_handle")
+    for p in ["ta", "vo", "a", "ab1:", ":", ""]:
+        same = df.filter(~handle_starts_with(p).eqNullSafe(F.col("_handle").startswith(p)))
+        assert same.count() == 0, p
