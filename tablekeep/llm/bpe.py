@@ -197,19 +197,22 @@ def vocabulary_file(spark: SparkSession, folder: str | None = None, name: str =
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per input row: id, `ids` (packed, see Encoder) and the text
-    decoded from them again. Null and empty texts give no ids and empty text."""
+    """One row per input row: id, `ids` (packed, see Encoder), `n_tokens` and
+    `round_trip`, whether decoding gives the text back. Null and empty texts
+    have no ids."""
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [encoder.encode(t.as_py()) for t in part.column(1)]
-                texts = ["".join(encoder.decode(x)) for x in ids]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(texts)],
-                                                 [id_col, "ids", "decoded"])
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                ids = [encoder.encode(t) for t in texts]
+                same = ["".join(encoder.decode(i)) == t for i, t in zip(ids, texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(same)],
+                    [id_col, "ids", "n_tokens", "round_trip"])
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text).mapInArrow(encode, f"`{id_col}` {kind}, ids binary, decoded string")
+    return docs.select(id_col, text).mapInArrow(encode, f"`{id_col}` {kind}, ids binary, n_tokens long, round_trip boolean")
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
