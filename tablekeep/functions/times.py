@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 #   2026-03-04T12:33:10.123456+00:00  (fraction optional, 1 to 6 digits)
 #   2026-03-04 12:33:10
 LOAD_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-             r"(?:T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\+00:00| [0-9]{2}:[0-9]{2}:[0-9]{2})$")
+             r"(?:T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\+00:00| [0-9]{2}:[0-9]{2}:[0-9]{2})\z")
 
 
 def parse_utc_text(c: Column | str) -> Column:

@@ -29,7 +29,7 @@ def key_is_valid(key: Column, max_len: int = MAX_KEY_LEN) -> Column:
 def key_group(key: Column) -> Column:
     """Text after the first ':'; null without one."""
     pos = F.instr(key, SEP)
-    return F.when(pos > 0, key.substr(pos + 1, F.lit(1 << 30)))
+    return F.when(pos > 0, F.substr(key, pos + 1))
 
 
 def key_handle(key: Column) -> Column:

@@ -1,5 +1,5 @@
 """Jobs that write: staged loads, quarantine, projected and sharded
-exports, partitioned group exports, JSON state and the state table.
+exports, exports by event type, JSON state and the state table.
 
 Each job writes under a folder of its own (``out``, by default a new folder
 in the shared work folder) and returns what it wrote, read back.
@@ -8,6 +8,7 @@ in the shared work folder) and returns what it wrote, read back.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tablekeep.functions.text import is_blank
 from tablekeep.functions.times import parse_utc_text
-from tablekeep.operators.keys import group_present, with_key
 from tablekeep.operators.latest import latest_checkpoints
 from tablekeep.operators.numbering import dense_ids
 from tablekeep.functions.text import WHITE_SPACE
-from tablekeep.plans.common import (KEYED_INTAKE_SQL, PARSED_TIME_SQL,
-                                    checkpoints, intake, source_files)
+from tablekeep.plans.common import PARSED_TIME_SQL, checkpoints, intake, source_files
 from tablekeep.schemas import CHECKPOINTS, INTAKE_ROWS
 from tablekeep.session import run_folder
 from tablekeep.sources.exports import export_partitioned, export_sharded, parquet_export, shard_of
@@ -98,24 +97,17 @@ SHARDED_LISTING_EXPORT_SQL = """SELECT file_id, path, row_number() OVER (ORDER B
   ((row_number() OVER (ORDER BY file_id) - 1) // 1000 + 1)::BIGINT AS shard FROM source_files"""
 
 
-def partitioned_group_export(spark: SparkSession, root: str, max_rows_per_file: int = 1_000_000,
-                             out: str | None = None) -> DataFrame:
-    """Rows with a valid grouped key written to one folder per group, no file
-    over max_rows_per_file rows; read back with the group from the folder."""
-    out = out or run_folder(spark, "partitioned_group_export")
-    df = with_key(intake(spark, root)).filter(group_present())
-    staged = df.select(*INTAKE_ROWS.fieldNames(), F.col("_group").alias("group_code"))
-    export_partitioned(staged, ["group_code"], out, max_rows_per_file)
-    schema = StructType(INTAKE_ROWS.fields + [StructField("group_code", StringType())])
-    back = spark.read.schema(schema).parquet(out)
-    # an empty group is stored as the default partition and read back as null;
-    # only non-null groups are exported, so null here means ''
-    return back.select("file_id", "line_no", "entry",
-                       F.coalesce(F.col("group_code"), F.lit("")).alias("group_code"))
+def events_by_type_export(spark: SparkSession, root: str, max_rows_per_file: int = 1_000_000,
+                          out: str | None = None) -> DataFrame:
+    """Events written to one folder per event type, no file over
+    max_rows_per_file rows; read back with the type from the folder."""
+    out = out or run_folder(spark, "events_by_type")
+    events = spark.read.parquet(f"{root}/events.parquet")
+    export_partitioned(events, ["event_type"], out, max_rows_per_file)
+    return spark.read.schema(events.schema).parquet(out).select(*events.columns)
 
 
-PARTITIONED_GROUP_EXPORT_SQL = f"""WITH {KEYED_INTAKE_SQL}
-SELECT file_id, line_no, entry, grp AS group_code FROM modeled WHERE grp IS NOT NULL"""
+EVENTS_BY_TYPE_EXPORT_SQL = "SELECT * FROM events"
 
 
 def checkpoint_state_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -169,87 +161,11 @@ def merge_checkpoint_writes(spark: SparkSession, pieces: Sequence[DataFrame],
     return state.read()
 
 
-# --- resumable exports ---------------------------------------------------------
-
-def intake_dedup_partitioned_export(spark: SparkSession, root: str,
-                                    excluded_groups=(), excluded_prefixes=(),
-                                    max_batches: int | None = None,
-                                    out: str | None = None) -> DataFrame:
-    """Validated, deduplicated entries exported per group in numbered
-    batches, run until complete; the export read back."""
-    from tablekeep.plans.group_export import GroupExport
-    job = GroupExport(spark, out or run_folder(spark, "group_export"))
-    job.prepare(intake(spark, root), excluded_groups, excluded_prefixes)
-    job.run_until_complete(max_batches)
-    return job.read_export()
-
-
-def export_file_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the batched group export to completion, then check its folder
-    against its ledger: per group and batch, files and rows found (rows from
-    Parquet metadata), rows the ledger logged, and a status ('ok',
-    'row_mismatch', 'missing_files', 'unlogged_files')."""
-    from tablekeep.plans.group_export import GroupExport
-    job = GroupExport(spark, out or run_folder(spark, "export_file_audit"))
-    job.prepare(intake(spark, root))
-    job.run_until_complete()
-    return job.audit()
-
-
-# Each batch is written by one task as one file, so a complete export has
-# one file per batch holding that batch's share of the group's entries.
-EXPORT_FILE_AUDIT_SQL = f"""WITH {KEYED_INTAKE_SQL},
-n AS (SELECT grp AS group_code, count(DISTINCT key) AS n FROM modeled WHERE grp <> '' AND handle <> '' GROUP BY grp),
-b AS (SELECT group_code, n, unnest(generate_series(1, CAST(ceil(n / 1000000.0) AS BIGINT))) AS batch_no FROM n)
-SELECT group_code, batch_no::BIGINT AS batch_no, 1::BIGINT AS files,
-  (least(batch_no * 1000000, n) - (batch_no - 1) * 1000000)::BIGINT AS file_rows,
-  (least(batch_no * 1000000, n) - (batch_no - 1) * 1000000)::BIGINT AS logged_rows, 'ok' AS status FROM b"""
-
-
-def export_until_complete(spark: SparkSession, root: str, max_batches: int = 2,
-                          out: str | None = None) -> DataFrame:
-    """The batched group export rerun until every group is completed, each
-    run writing up to max_batches batches per group; the final saved state
-    per group."""
-    from tablekeep.plans.group_export import GroupExport
-    job = GroupExport(spark, out or run_folder(spark, "export_until_complete"))
-    job.prepare(intake(spark, root))
-    job.run_until_complete(max_batches)
-    return job.state().select(F.col("partition_key").alias("group_code"),
-                              F.col("last_batch").alias("batches"), "rows_written", "status")
-
-
-EXPORT_UNTIL_COMPLETE_SQL = f"""WITH {KEYED_INTAKE_SQL},
-n AS (SELECT grp AS group_code, count(DISTINCT key) AS n FROM modeled WHERE grp <> '' AND handle <> '' GROUP BY grp)
-SELECT group_code, CAST(ceil(n / 1000000.0) AS BIGINT) AS batches, n::BIGINT AS rows_written,
-  'completed' AS status FROM n"""
-
-
-def intake_numbered_sharded_export(spark: SparkSession, root: str, shard_rows: int = 30_000_000,
-                                   shards_per_run: int | None = None,
-                                   out: str | None = None) -> DataFrame:
-    """Deduplicated entries numbered 1 to N in key order and exported as
-    shards of shard_rows ids, each range deleted from the working table once
-    written; the shards read back."""
-    from tablekeep.plans.group_export import ShardedExport
-    job = ShardedExport(spark, out or run_folder(spark, "sharded_export"), shard_rows)
-    job.prepare(intake(spark, root))
-    while not job.run(shards_per_run):
-        pass
-    return job.read_export()
-
-
-INTAKE_NUMBERED_SHARDED_EXPORT_SQL = f"""WITH {KEYED_INTAKE_SQL},
-d AS (SELECT key AS entry, min(nullif(trim(display_name, '{WHITE_SPACE}'), '')) AS display_name
-  FROM modeled WHERE valid GROUP BY key)
-SELECT entry, display_name, row_number() OVER (ORDER BY entry)::BIGINT AS row_id,
-  ((row_number() OVER (ORDER BY entry) - 1) // 30000000 + 1)::BIGINT AS shard FROM d"""
-
-
 def export_completion_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Whether every intake group's latest checkpoint is completed. Writes
-    the completion flag (1 or 0) and, when complete, records status
-    completed with a time in the run state."""
+    """Whether every intake group's latest checkpoint is completed. Each check
+    writes a folder of its own under ``out/checks``, named by its time: the
+    completion flag (1 or 0) and, when complete, the run state with status
+    completed. A scheduled check can use the same ``out`` every time."""
     import datetime as dt
     import json
 
@@ -258,8 +174,9 @@ def export_completion_check(spark: SparkSession, root: str, out: str | None = No
     out = out or run_folder(spark, "completion")
     summary = export_completion(spark, root).cache()
     row = summary.first()
-    fs.write_text(spark, f"{out}/completion_flag", "1" if row["completed"] else "0")
+    now = dt.datetime.now(dt.timezone.utc).isoformat()
+    check = f"{out}/checks/{re.sub('[^0-9]', '', now)[:20]}"
+    fs.write_text(spark, f"{check}/completion_flag", "1" if row["completed"] else "0")
     if row["completed"]:
-        now = dt.datetime.now(dt.timezone.utc).isoformat()
-        fs.write_text(spark, f"{out}/run_state.json", json.dumps({"status": "completed", "completed_at": now}))
+        fs.write_text(spark, f"{check}/run_state.json", json.dumps({"status": "completed", "completed_at": now}))
     return summary

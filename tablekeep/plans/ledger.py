@@ -326,8 +326,7 @@ SELECT run_id, count(*)::BIGINT AS partitions, count(*) FILTER (WHERE done)::BIG
 
 # --- job runs -------------------------------------------------------------------
 
-def _stall_streaks(spark: SparkSession, root: str) -> DataFrame:
-    runs = job_runs(spark, root).distinct()
+def _stall_streaks(runs: DataFrame) -> DataFrame:
     stalled = F.coalesce(F.col("final_metric"), F.lit(0)) <= F.coalesce(F.col("initial_metric"), F.lit(0))
     order = [F.col("run_no"), F.col("started_at"), F.col("final_metric"),
              F.col("initial_metric"), F.col("outcome")]
@@ -336,7 +335,7 @@ def _stall_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stall_streak(spark: SparkSession, root: str) -> DataFrame:
     """After each run, the consecutive runs without progress up to it."""
-    return _stall_streaks(spark, root).select("job", "run_no", "started_at", "runs_without_progress")
+    return _stall_streaks(job_runs(spark, root).distinct()).select("job", "run_no", "started_at", "runs_without_progress")
 
 
 RUN_STALL_STREAK_SQL = """WITH d AS (SELECT DISTINCT * FROM job_runs),
@@ -355,17 +354,27 @@ PROGRESS_STATE = StructType([StructField("job", StringType()), StructField("runs
 
 def job_progress_tracking(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
     """Per job: distinct runs, last run number, and the stall counter after
-    its last run. The counters are saved as JSON run state (under
-    state_path, or a new folder in the work folder) and read back."""
+    its last run. The counters are kept in a state table (under state_path, or
+    a new folder in the work folder): only runs after the saved ones are
+    counted, and a counter goes on from its saved value until a run makes
+    progress."""
     from tablekeep.session import run_folder
-    from tablekeep.sources.state import load_state, save_state
-    s = _stall_streaks(spark, root)
-    counters = s.groupBy("job").agg(
+    from tablekeep.sources.tables import VersionedTable
+    state = VersionedTable(spark, state_path or run_folder(spark, "job_progress"), PROGRESS_STATE)
+    saved = state.read().select("job", *[F.col(c).alias(f"saved_{c}") for c in PROGRESS_STATE.fieldNames()[1:]])
+    new = job_runs(spark, root).distinct().join(saved, "job", "left").filter(
+        F.col("saved_last_run_no").isNull() | (F.col("run_no") > F.col("saved_last_run_no")))
+    counted = _stall_streaks(new.select(*job_runs(spark, root).columns)).groupBy("job").agg(
         F.count(F.lit(1)).alias("runs"), F.max("run_no").alias("last_run_no"),
-        F.max_by("runs_without_progress", "_pos").alias("runs_without_progress"))
-    path = state_path or run_folder(spark, "job_progress")
-    save_state(counters, path, PROGRESS_STATE)
-    return load_state(spark, path, PROGRESS_STATE)
+        F.max_by("runs_without_progress", "_pos").alias("streak"))
+    before = lambda c: F.coalesce(F.col(f"saved_{c}"), F.lit(0))
+    unbroken = F.coalesce(F.col("streak") == F.col("runs"), F.lit(True))
+    state.replace(saved.join(counted, "job", "full").select(
+        "job", (before("runs") + F.coalesce("runs", F.lit(0))).alias("runs"),
+        F.coalesce("last_run_no", "saved_last_run_no").alias("last_run_no"),
+        (F.coalesce("streak", F.lit(0)) + F.when(unbroken, before("runs_without_progress")).otherwise(0))
+        .alias("runs_without_progress")))
+    return state.read()
 
 
 JOB_PROGRESS_TRACKING_SQL = f"""WITH s AS ({RUN_STALL_STREAK_SQL.replace(

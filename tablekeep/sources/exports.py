@@ -3,8 +3,8 @@ and the inventory of what an export folder holds.
 
 Writes only add files. A job that may be retried passes an ``attempt`` id:
 its files land under ``attempt=<id>`` inside each shard or batch folder,
-and readers keep only attempts the job has committed (see
-plans.group_export), so a failed attempt is ignored instead of deleted.
+and readers keep only attempts the job has committed, so a
+failed attempt is ignored instead of deleted.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def export_partitioned(df: DataFrame, by: Sequence[str], path: str, max_rows_per
                        attempt: str | None = None, compression: str = "snappy") -> None:
     """One folder per value of ``by``, no file over max_rows_per_file rows.
 
-    Rows are not repartitioned by group here: a hot group is written by
-    every task in parallel instead of one, and the file cap bounds each file.
+    For columns with few values: every task writes a file for each value it
+    holds, so a hot value is written in parallel, and the cap bounds each file.
     """
     staged, parts = _with_attempt(df, by, attempt)
     (staged.write.mode("append").option("maxRecordsPerFile", max_rows_per_file)

@@ -1,5 +1,4 @@
-"""Writers and resumable exports: read-back equality, exact batch sizes,
-and restart tests (a stopped and resumed export equals an uninterrupted one)."""
+"""Writers: read-back equality, file sizes, repeated loads and saved state."""
 
 import datetime as dt
 
@@ -7,8 +6,6 @@ from pyspark.sql import functions as F
 
 from tablekeep.plans.common import checkpoints, intake
 from tablekeep.plans.exports import CheckpointState, export_completion_check
-from tablekeep.plans.group_export import GroupExport, ShardedExport
-from tablekeep.plans.intake import entry_dedup_by_key
 from tablekeep.plans.tables import replace_with_dedup
 from tablekeep.schemas import CHECKPOINTS, INTAKE_ROWS
 from tablekeep.sources import fs
@@ -19,58 +16,6 @@ from tablekeep.sources.tables import (VersionedTable, append_with_quarantine, re
 from conftest import rows
 
 
-def test_group_export_resumes(spark, sf001, out_dir):
-    src = intake(spark, sf001)
-    whole = GroupExport(spark, out_dir + "/whole", batch_rows=150)
-    whole.prepare(src)
-    assert whole.run_until_complete() == 1
-    stepped = GroupExport(spark, out_dir + "/stepped", batch_rows=150)
-    stepped.prepare(src)
-    runs = stepped.run_until_complete(max_batches=1)
-    assert runs > 1
-    a, b = whole.read_export(), stepped.read_export()
-    assert rows(a) == rows(b)
-    # one row per key; every batch but a group's last holds exactly batch_rows
-    assert a.count() == a.select("entry").distinct().count()
-    sizes = a.groupBy("group_code", "batch_no").count()
-    last = sizes.groupBy("group_code").agg(F.max("batch_no").alias("m"))
-    full = sizes.join(last, "group_code").filter(F.col("batch_no") < F.col("m"))
-    assert full.filter(F.col("count") != 150).count() == 0
-    # the final state says completed for every group, with all rows written
-    st = stepped.state()
-    assert st.filter(F.col("status") != "completed").count() == 0
-    n = a.groupBy("group_code").count().withColumnRenamed("count", "n")
-    j = st.join(n, st.partition_key == n.group_code)
-    assert j.filter(F.col("rows_written") != F.col("n")).count() == 0
-    # a further run changes nothing
-    assert stepped.run()
-    assert rows(stepped.read_export()) == rows(b)
-
-
-def test_group_export_file_cap(spark, sf001, out_dir):
-    job = GroupExport(spark, out_dir, batch_rows=100)
-    job.prepare(intake(spark, sf001))
-    job.run_until_complete()
-    per_file = spark.read.parquet(job.data).groupBy(F.col("_metadata.file_path")).count()
-    assert per_file.agg(F.max("count")).first()[0] <= 100
-
-
-def test_sharded_export_resumes_and_empties_working(spark, sf001, out_dir):
-    src = intake(spark, sf001)
-    job = ShardedExport(spark, out_dir, shard_rows=1000)
-    stats = job.prepare(src)
-    while not job.run(shards_per_run=3):
-        pass
-    out = job.read_export()
-    assert stats["rows"] == out.count() == stats["max_id"]
-    assert sorted(r.row_id for r in out.select("row_id").collect()) == list(range(1, stats["rows"] + 1))
-    sizes = sorted(r["count"] for r in out.groupBy("shard").count().collect())
-    assert sizes[:-1] == [1000] * (len(sizes) - 1) or sizes.count(1000) == len(sizes) - 1
-    assert job.working.read().count() == 0
-    ref = entry_dedup_by_key(spark, sf001)
-    assert rows(out.select("entry", "display_name")) == rows(ref)
-
-
 def test_versioned_replace_keeps_old_version(spark, sf001, out_dir):
     t = VersionedTable(spark, out_dir, INTAKE_ROWS)
     t.replace(intake(spark, sf001))
@@ -119,19 +64,48 @@ def test_state_upsert_order_free(spark, sf001, out_dir):
     assert rows(a.read()) == rows(b.read())
 
 
-def test_completion_flag(spark, sf001, out_dir):
-    summary = export_completion_check(spark, sf001, out_dir).first()
-    flag = fs.read_text(spark, out_dir + "/completion_flag")
-    assert flag == ("1" if summary["completed"] else "0")
+def test_completion_check_repeats(spark, out_dir):
+    # a small made-up ledger: one group, first unfinished, then finished
+    entry = spark.createDataFrame([(1, 1, "f", "abc:g1", None, None, None)], INTAKE_ROWS)
+    entry.write.parquet(out_dir + "/intake_rows.parquet")
+    for n, status in enumerate(["processing", "completed", "completed"], 1):
+        write = spark.createDataFrame([("g1", 1, n, n, n, 0, dt.datetime(2026, 3, n), status)], "partition_key string, "
+                                      "run_id long, last_batch long, rows_seen long, rows_written long, rows_rejected long, "
+                                      "updated_at timestamp_ntz, status string")
+        write.write.mode("overwrite").parquet(out_dir + "/checkpoints.parquet")
+        assert export_completion_check(spark, out_dir, out_dir + "/out").first()["completed"] == (status == "completed")
+    checks = sorted(fs.list_names(spark, out_dir + "/out/checks"))
+    flags = [fs.read_text(spark, f"{out_dir}/out/checks/{c}/completion_flag") for c in checks]
+    assert flags == ["0", "1", "1"]
+
+
+def test_job_progress_goes_on_from_saved_state(spark, out_dir):
+    from tablekeep.plans.ledger import job_progress_tracking
+    runs = [("a", 1, 0, 5), ("a", 2, 5, 5), ("a", 3, 5, 5), ("a", 4, 5, 9), ("a", 5, 9, 9)]
+    want = [(2, 2, 1), (3, 3, 2), (3, 3, 2), (5, 5, 1)]
+    for upto, expected in zip([2, 3, 3, 5], want):
+        made = [(j, n, dt.datetime(2026, 3, n), i, f, "ok") for j, n, i, f in runs[:upto]]
+        spark.createDataFrame(made, "job string, run_no long, started_at timestamp_ntz, initial_metric long, final_metric long, "
+                              "outcome string").write.mode("overwrite").parquet(out_dir + "/job_runs.parquet")
+        got = job_progress_tracking(spark, out_dir, out_dir + "/state").first()
+        assert (got.runs, got.last_run_no, got.runs_without_progress) == expected
+
+
+def test_events_by_type_export(spark, sf001, out_dir):
+    from tablekeep.plans.exports import events_by_type_export
+    back = events_by_type_export(spark, sf001, 500, out_dir)
+    assert rows(back) == rows(spark.read.parquet(f"{sf001}/events.parquet"))
+    per_file = spark.read.parquet(out_dir).groupBy(F.col("_metadata.file_path"), "event_type").count().collect()
+    assert max(r["count"] for r in per_file) <= 500
+    assert len({r.event_type for r in per_file}) == 5
 
 
-def test_job_state_written_with_time(spark, sf001, out_dir):
-    job = GroupExport(spark, out_dir)
-    job.prepare(intake(spark, sf001))
-    job.run_until_complete()
-    names = fs.list_names(spark, out_dir + "/state")
-    assert names
-    assert dt.datetime.now().year >= 2026
+def test_export_inventory_from_files(spark, sf001, out_dir):
+    from tablekeep.plans.exports import sharded_listing_export
+    from tablekeep.sources.exports import export_inventory
+    listed = sharded_listing_export(spark, sf001, 50, out_dir).groupBy("shard").count().collect()
+    got = {r.shard: (r.rows, r.next_batch - r.files) for r in export_inventory(spark, out_dir, "shard").collect()}
+    assert got == {r["shard"]: (r["count"], 1) for r in listed}
 
 
 def test_checkpoint_validation_writes_both_tables(spark, sf001, out_dir):
@@ -159,39 +133,6 @@ def test_file_manifest_reads_metadata_only(spark, out_dir):
     assert "content" not in m._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1][:80]
 
 
-def test_export_inventory_from_files(spark, sf001, out_dir):
-    from tablekeep.sources.exports import export_inventory
-    job = GroupExport(spark, out_dir, batch_rows=200)
-    job.prepare(intake(spark, sf001))
-    job.run_until_complete()
-    inv = export_inventory(spark, job.data, "group_code", "batch_no")
-    exp = job.read_export().groupBy("group_code").agg(F.count(F.lit(1)).alias("rows"),
-                                                      F.max("batch_no").alias("last_batch"))
-    got = {r.group_code: (r.rows, r.last_batch, r.next_batch, r.files) for r in inv.collect()}
-    for r in exp.collect():
-        assert got[r.group_code][:3] == (r.rows, r.last_batch, r.last_batch + 1)
-        assert got[r.group_code][3] == r.last_batch
-
-
-def test_failed_attempt_is_ignored(spark, sf001, out_dir):
-    """Files of an attempt that never committed stay on disk but are not read,
-    and the next run writes the batch again."""
-    job = GroupExport(spark, out_dir, batch_rows=500)
-    job.prepare(intake(spark, sf001))
-    plan = job.plan_table.read().filter("batch_no = 1").select("entry", "group_code", "display_name",
-                                                               "batch_no")
-    # an attempt that wrote data but stopped before its ledger entry
-    from tablekeep.sources.exports import export_partitioned
-    export_partitioned(plan, ["group_code", "batch_no"], job.data, 500, "00000001-crashed")
-    assert job.read_export().count() == 0
-    job.run_until_complete()
-    assert job.completion_flag() == "1"
-    out = job.read_export()
-    assert out.count() == out.select("entry").distinct().count() == job.plan_table.read().count()
-    raw = spark.read.parquet(job.data)
-    assert raw.filter("attempt = '00000001-crashed'").count() > 0
-
-
 def test_load_retry_is_not_duplicated(spark, sf001, out_dir):
     src = intake(spark, sf001).filter("line_no <= 5")
     n1 = table_append(spark, src, out_dir, INTAKE_ROWS, "x")
@@ -199,41 +140,6 @@ def test_load_retry_is_not_duplicated(spark, sf001, out_dir):
     assert n1 == n2 == read_loads(spark, out_dir, INTAKE_ROWS).count()
 
 
-def test_export_audit_finds_extra_missing_and_unlogged(spark, sf001, out_dir):
-    import glob
-    import os
-    import shutil
-    job = GroupExport(spark, out_dir + "/audited", batch_rows=150)
-    job.prepare(intake(spark, sf001))
-    job.run_until_complete()
-    audit = job.audit()
-    assert {r.status for r in audit.collect()} == {"ok"}
-    assert audit.agg(F.sum("file_rows")).first()[0] == job.read_export().count()
-    # made-up rows, written apart and copied into the export as tampering
-    spark.createDataFrame([("x1:g", "X")], "entry string, display_name string").coalesce(1) \
-        .write.parquet(out_dir + "/stray")
-    stray = glob.glob(out_dir + "/stray/*.parquet")[0]
-    run = [a for a in job._entries() if not a.startswith("00000000")][0]
-    group = audit.orderBy("group_code", "batch_no").first()
-    batch_dir = f"{job.data}/group_code={group.group_code}/batch_no={group.batch_no}/attempt={run}"
-    shutil.copy(stray, batch_dir + "/extra.parquet")
-    unlogged = f"{job.data}/group_code=zz-unlogged/batch_no=1/attempt={run}"
-    os.makedirs(unlogged)
-    shutil.copy(stray, unlogged + "/part.parquet")
-    # a ledger entry for a batch that was never written
-    ghost = spark.createDataFrame(
-        [(group.group_code, group.batch_no + 50, 999, 999, 0, dt.datetime(2026, 7, 1), "processing", 99)],
-        CHECKPOINTS)
-    job._append_ledger(ghost, "00000099-ghost")
-    got = {(r.group_code, r.batch_no): (r.status, r.files, r.file_rows, r.logged_rows)
-           for r in job.audit().filter("status <> 'ok'").collect()}
-    assert got == {
-        (group.group_code, group.batch_no): ("row_mismatch", 2, group.file_rows + 1, group.logged_rows),
-        ("zz-unlogged", 1): ("unlogged_files", 1, 1, None),
-        (group.group_code, group.batch_no + 50): ("missing_files", 0, 0, 999 - 0),
-    }
-
-
 def test_append_loads_and_merge_pieces(spark, sf001, out_dir):
     src = intake(spark, sf001)
     first = F.coalesce(F.col("file_id") < 50, F.lit(False))

@@ -98,3 +98,27 @@ def test_load_time_parse_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     # 02:30 on 2026-03-08 does not exist in that zone; a UTC text keeps it
     assert got == [dt.datetime(2026, 3, 4, 12, 33, 10, 500000), dt.datetime(2026, 3, 8, 2, 30)]
+
+
+def test_load_time_with_trailing_newline_is_bad(spark):
+    from tablekeep.functions.times import parse_utc_text
+    df = spark.createDataFrame([("2026-03-04 12:33:10\n",), ("2026-03-04T12:33:10+00:00\n",), ("2026-03-04 12:33:10",)], "t string")
+    assert [r[0] is None for r in df.select(parse_utc_text("t")).collect()] == [True, True, False]
+
+
+def test_load_lag_ignores_the_session_zone(spark, tmp_path):
+    import datetime as dt
+
+    from tablekeep.plans.listing import approx_load_lag_quantiles
+    from tablekeep.schemas import INTAKE_ROWS
+    # New York changes its clocks on 2026-03-08
+    spark.createDataFrame([(1, 1, "f", "a:g", None, None, "2026-03-09 12:00:00")], INTAKE_ROWS).write.parquet(f"{tmp_path}/intake_rows.parquet")
+    at = dt.datetime(2026, 3, 7, 12)
+    spark.createDataFrame([(1, "f", 1, at, at)], "file_id long, path string, size_bytes long, modified_at timestamp_ntz, "
+                          "listed_at timestamp_ntz").write.parquet(f"{tmp_path}/source_files.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert approx_load_lag_quantiles(spark, str(tmp_path)).first().p50 == 172_800
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

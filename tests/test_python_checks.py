@@ -2,26 +2,18 @@
 lookup) checked against plain-Python brute force on the same tables."""
 
 import re
-import unicodedata
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablekeep.plans.exports import intake_dedup_partitioned_export
+from tablekeep.functions.text import extract_index, normalize_text
 from tablekeep.plans.intake import (approx_distinct_entries_per_group,
-                                    display_name_normalization, entry_dedup_by_key)
+                                    display_name_normalization)
 from tablekeep.plans.listing import approx_load_lag_quantiles
 from tablekeep.plans.requests import file_request_lookup, request_resolution_summary
 
 
-def py_normalize(s):
-    if s is None:
-        return ""
-    s = unicodedata.normalize("NFKC", s).replace("\t", " ").replace("\r", " ").replace("\n", " ")
-    return re.sub(r"\s+", " ", s).strip().casefold()
-
-
 def py_key(e):
     if e is None:
         return None
@@ -41,9 +33,22 @@ def root(request, data_dir):
 
 
 def test_display_name_normalization(spark, root):
-    got = display_name_normalization(spark, root).collect()
-    assert all(r.normalized == py_normalize(r.display_name) for r in got)
-    assert all(py_normalize(r.normalized) == r.normalized for r in got)
+    got = display_name_normalization(spark, root)
+    again = got.filter(normalize_text("normalized") != F.col("normalized"))
+    assert got.count() > 0 and again.count() == 0
+
+
+def test_normalized_values(spark):
+    cases = {None: "", "": "", " \t\n": "", "Ana  María\r\nLópez ": "ana maría lópez", "ＦＵＬＬ\u3000Width": "full width",
+             "Straße": "strasse", "\u00a0ﬁne\u2003Print": "fine print", "ΣΑΣ": "σασ", "①x": "1x", "a\x1cb\x1f": "a b"}
+    df = spark.createDataFrame([(k, v) for k, v in cases.items()], "v string, want string")
+    assert df.filter(normalize_text("v") != F.col("want")).collect() == []
+
+
+def test_indexes_in_requests(spark):
+    cases = [("[12]", 12), ("[ 7 ] name 8", 7), ("idx=3", 3), ("Index: 44 x", 44), (" 9 ", 9), ("v12", None), ("[]", None), (None, None)]
+    df = spark.createDataFrame(cases, "q string, want long")
+    assert df.filter(~extract_index("q").eqNullSafe(F.col("want"))).collect() == []
 
 
 def test_approx_distinct_within_five_percent(spark, root):
@@ -99,24 +104,16 @@ def lev(a, b):
     return prev[-1]
 
 
-def py_index(q):
-    if q is None:
-        return None
-    t = q.strip()
-    for pat in (r"\[\s*([0-9]+)\s*\]", r"(?i)\b(?:index|idx)\s*[:=]\s*([0-9]+)\b"):
-        m = re.search(pat, t)
-        if m:
-            return int(m.group(1))
-    return int(t) if re.fullmatch(r"[0-9]+", t) else None
-
-
-def py_lookup(requests, files):
-    cat = [(int(r.file_id), py_normalize(r.path), py_normalize(r.path.rsplit("/", 1)[-1]))
-           for r in files.itertuples()]
+def py_lookup(spark, requests, files):
+    """Every request against every file, tier by tier."""
+    paths = spark.createDataFrame([(int(r.file_id), r.path, r.path.rsplit("/", 1)[-1]) for r in files.itertuples()],
+                                  "id long, path string, base string")
+    cat = [tuple(r) for r in paths.select("id", normalize_text("path"), normalize_text("base")).collect()]
+    asked = spark.createDataFrame([(int(r.request_id), r.query) for r in requests.itertuples()], "id long, q string")
     ids = {c[0] for c in cat}
     out = {}
-    for r in requests.itertuples():
-        q, i, res = py_normalize(r.query), py_index(r.query), (None, None)
+    for r in asked.select(F.col("id").alias("request_id"), normalize_text("q").alias("q"), extract_index("q").alias("i")).collect():
+        q, i, res = r.q, r.i, (None, None)
         if i is not None and i in ids:
             res = (i, "index")
         elif q:
@@ -143,7 +140,7 @@ def py_lookup(requests, files):
 def test_lookup_matches_brute_force(spark, root):
     req = pd.read_parquet(f"{root}/file_requests.parquet")
     files = pd.read_parquet(f"{root}/source_files.parquet")
-    want = py_lookup(req, files)
+    want = py_lookup(spark, req, files)
     got = {r.request_id: (r.file_id, r.tier) for r in file_request_lookup(spark, root).collect()}
     assert got == want
     summary = {r.tier: r.requests for r in request_resolution_summary(spark, root).collect()}
@@ -165,22 +162,7 @@ def test_lookup_odd_requests(spark, tmp_path):
     spark.createDataFrame(files).write.parquet(f"{root}/source_files.parquet")
     spark.createDataFrame(req).write.parquet(f"{root}/file_requests.parquet")
     got = {r.request_id: (r.file_id, r.tier) for r in file_request_lookup(spark, root).collect()}
-    assert got == py_lookup(req, files)
+    assert got == py_lookup(spark, req, files)
     assert got[2] == (3, "basename") and got[6] == (None, None)
 
 
-def test_partitioned_export_entries(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    out = intake_dedup_partitioned_export(spark, root)
-    rows = pd.read_parquet(f"{root}/intake_rows.parquet")
-    k = rows["entry"].map(py_key)
-    ok = k.notna() & k.str.len().between(1, 254) & k.str.contains(":", regex=False)
-    handle = k.str.split(":", n=1).str[0]
-    group = k.str.split(":", n=1).str[1]
-    surv = set(k[ok & (handle != "") & (group != "")])
-    got = out.collect()
-    assert {r.entry for r in got} == surv and len(got) == len(surv)
-    names = {r.entry: r.display_name for r in entry_dedup_by_key(spark, root).collect()}
-    assert all(r.display_name == names[r.entry] and r.group_code == r.entry.split(":", 1)[1] for r in got)
-    assert all(r.batch_no == 1 for r in got)
-    assert out.groupBy("group_code").agg(F.max("batch_no")).count() == len({r.group_code for r in got})

@@ -32,6 +32,4 @@ def test_streaming_dedup_equals_batch(spark, sf001, out_dir):
     jobs.entry_dedup(spark, inbox + "/drop-*", sink, cp)
     got = jobs.read_entry_dedup(spark, sink)
     assert rows(got.select("entry", "display_name")) == rows(entry_dedup_by_key(spark, sf001))
-    first = src.groupBy(F.lower(F.col("file_id").cast("string"))).count()
     assert got.filter(F.col("first_file_id").isNull()).count() == 0
-    assert first.count() > 0
