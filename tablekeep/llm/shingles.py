@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array, size: int = 3) -> Iterator[np.ndarray]:
         upto = max(at + 1, int(np.searchsorted(ends, ends[at] + BYTES_AT_ONCE, "right")) - 1)
         upto = min(upto, len(texts))
         words, counts = word_hashes(every[ends[at]:ends[upto]], ends[at + 1:upto + 1] - ends[at])
-        factors = [np.uint64(2 * i * BASE + 1 & 2**64 - 1) for i in range(1, size + 1)]
+        factors = [np.uint64(pow(BASE, i, 2**64)) for i in range(1, size + 1)]
         joined = sum(words[i:max(len(words) - size + 1 + i, i)] * f for i, f in enumerate(factors))
         joined = mix(joined) if len(words) >= size else words[:0]
         start = 0
