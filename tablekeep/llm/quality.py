@@ -128,5 +128,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def passing_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass every rule, with their own columns only."""
-    own = docs.columns
-    return quality_verdicts(docs.select(F.struct(*own).alias("row"), "text", "lang")).filter("kept").select("row.*")
+    judged = quality_verdicts(docs.select(F.struct(*docs.columns).alias("row"), "text", "lang"))
+    # The optimizer moves a filter below the columns it tests, and so works them out again for every
+    # use. It leaves a filter in place that also tests a row number.
+    numbered = judged.select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return numbered.filter("kept and number >= 0").select("row.*")
