@@ -31,10 +31,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str],
 
 def ordered_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                       pos_col: str = "pos", partitions: int | None = None,
-                      checkpoint: bool = True) -> DataFrame:
+                      checkpoint: bool = True, keep: Sequence[str] | None = None) -> DataFrame:
     """Add pos: 1-based position of each row within its ``by`` group in
     ``order`` (ascending unless the Column says otherwise). Rows equal in
-    every order column take consecutive positions in an arbitrary order."""
+    every order column take consecutive positions in an arbitrary order.
+
+    With ``keep``, only those columns and ``by`` are returned; the others
+    serve the sort and are not written to the checkpoint."""
+    columns = df.columns if keep is None else [*by, *keep]
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # a row id as the last sort key: rows equal in every order column (say,
@@ -44,8 +48,7 @@ def ordered_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     keys = [F.col(c) for c in by] + list(order) + [F.col("_tie")]
     ided = (df.repartitionByRange(n, *keys)
             .sortWithinPartitions(*keys)
-            .withColumn("_mid", F.monotonically_increasing_id())
-            .drop("_tie"))
+            .select(*columns, F.monotonically_increasing_id().alias("_mid")))
     if checkpoint:
         ensure_checkpoint_dir(spark)
         ided = ided.checkpoint(eager=True)
@@ -72,9 +75,10 @@ def dense_ids(df: DataFrame, order: Sequence[Column], id_col: str = "row_id",
 
 
 def batch_numbers(df: DataFrame, by: Sequence[str], order: Sequence[Column], rows: int,
-                  batch_col: str = "batch_no", checkpoint: bool = True) -> DataFrame:
+                  batch_col: str = "batch_no", checkpoint: bool = True,
+                  keep: Sequence[str] | None = None) -> DataFrame:
     """Fixed-size batches within each group, from 1: (pos - 1) div rows + 1."""
-    out = ordered_positions(df, by, order, "_pos", checkpoint=checkpoint)
+    out = ordered_positions(df, by, order, "_pos", checkpoint=checkpoint, keep=keep)
     return out.withColumn(batch_col, (F.floor((F.col("_pos") - 1) / F.lit(rows)) + 1)
                           .cast("bigint")).drop("_pos")
 
@@ -109,12 +113,19 @@ def running_agg(df: DataFrame, by: Sequence[str], pos_col: str, value: Column, h
 
 
 def previous_row(df: DataFrame, by: Sequence[str], pos_col: str, cols: Sequence[str],
-                 prefix: str = "prev_") -> DataFrame:
-    """Attach the given columns of the previous row (pos - 1) in the group,
-    as an equi-join on (group, position): hashing on the position too keeps
-    a hot group spread over all tasks."""
-    prev = df.select(*[F.col(c).alias("_p_" + c) for c in by],
-                     (F.col(pos_col) + 1).alias("_p_pos"),
-                     *[F.col(c).alias(prefix + c) for c in cols])
-    cond = (df[pos_col] == prev["_p_pos"]) & _null_safe_on(df, prev, by, "_p_")
-    return df.join(prev, cond, "left").drop("_p_pos", *["_p_" + c for c in by])
+                 prefix: str = "prev_", bucket_rows: int = 1 << 20) -> DataFrame:
+    """Attach the given columns of the previous row (pos - 1) in the group.
+
+    Positions must be gapless, as from ordered_positions. The window runs per
+    (group, bucket of bucket_rows positions), so a hot group is spread over
+    tasks; only the last row of each bucket is joined to the bucket after it.
+    """
+    b = df.withColumn("_bucket", F.floor((F.col(pos_col) - 1) / F.lit(bucket_rows)))
+    last = b.filter(F.col(pos_col) % bucket_rows == 0).select(
+        *[F.col(c).alias("_l_" + c) for c in by], (F.col("_bucket") + 1).alias("_l__bucket"),
+        F.struct(*cols).alias("_carried"))
+    w = Window.partitionBy(*by, "_bucket").orderBy(pos_col)
+    b = b.withColumn("_before", F.lag(F.struct(*cols)).over(w))
+    cond = (b["_bucket"] == last["_l__bucket"]) & _null_safe_on(b, last, by, "_l_")
+    before = F.coalesce("_before", "_carried")
+    return b.join(last, cond, "left").select(*df.columns, *[before[c].alias(prefix + c) for c in cols])

@@ -15,15 +15,11 @@ from tablekeep.functions.times import parse_utc_text
 from tablekeep.operators.numbering import ordered_positions, previous_row
 from tablekeep.operators.rules import reject_reason
 from tablekeep.plans.common import PARSED_TIME_SQL, checkpoints, intake, source_files
+from tablekeep.plans.exports import time_reason
 
 
 # --- quarantine -----------------------------------------------------------
 
-def _time_reason() -> F.Column:
-    return (F.when(is_blank("loaded_at"), F.lit("missing"))
-            .when(parse_utc_text("loaded_at").isNull(), F.lit("unparsable")))
-
-
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows sent to quarantine, per check, source and reason.
 
@@ -33,7 +29,7 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     combining, so a file holding most rows is summed on every task first.
     """
     from tablekeep.plans.ledger import checkpoint_rules
-    times = (intake(spark, root).select("file_id", _time_reason().alias("reason"))
+    times = (intake(spark, root).select("file_id", time_reason().alias("reason"))
              .filter(F.col("reason").isNotNull())
              .groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit("load_time").alias("check"),
@@ -71,8 +67,8 @@ def listing_change_log(spark: SparkSession, root: str) -> DataFrame:
     time changed (nulls compare as values).
 
     Listings of a path are ordered by listed_at, then file_id. Positions
-    come from a range-partitioned sort and the previous listing from an
-    equi-join on (path, position), so a path listed very often is still
+    come from a range-partitioned sort and the previous listing from a
+    window over buckets of positions, so a path listed very often is still
     spread over many tasks.
     """
     sf = (source_files(spark, root).filter(F.col("path").isNotNull())

@@ -387,7 +387,7 @@ def late_load_detection(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded earlier than the line before them in the same file.
 
     Positions come from a range-partitioned sort and the previous row from
-    an equi-join on (file, position), so a file holding most rows is still
+    a window over buckets of positions, so a file holding most rows is still
     spread over all tasks.
     """
     from tablekeep.operators.numbering import ordered_positions, previous_row
@@ -442,7 +442,7 @@ def group_batch_numbers(spark: SparkSession, root: str, batch_rows: int = 1000)
     staged = df.select(F.col("_group").alias("group_code"), F.col("_key").alias("key"),
                        *INTAKE_COLUMNS)
     order = [F.col("key"), *[F.col(c) for c in INTAKE_COLUMNS]]
-    out = batch_numbers(staged, ["group_code"], order, batch_rows)
+    out = batch_numbers(staged, ["group_code"], order, batch_rows, keep=["key", "file_id", "line_no"])
     return out.select("group_code", "key", "file_id", "line_no", "batch_no")
 
 

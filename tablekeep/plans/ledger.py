@@ -12,9 +12,8 @@ from tablekeep.operators.keys import group_nonempty, with_key
 from tablekeep.operators.latest import latest_batch_files, latest_by, latest_checkpoints
 from tablekeep.operators.profile import export_totals, pending_work
 from tablekeep.operators.progress import running_progress, stall_streak
-from tablekeep.operators.rules import reject_reason
 from tablekeep.plans.common import (KEYED_INTAKE_SQL, LATEST_CHECKPOINT_SQL, checkpoints,
-                                    export_batches, intake, job_runs, workspaces)
+                                    export_batches, intake, job_runs, source_files, workspaces)
 
 CHECKPOINT_COLUMNS = ["partition_key", "last_batch", "rows_seen", "rows_written",
                       "rows_rejected", "updated_at", "status", "run_id"]
@@ -35,16 +34,6 @@ def checkpoint_rules() -> list:
     ]
 
 
-def checkpoint_reasons(df: DataFrame) -> DataFrame:
-    return df.withColumn("reason", reject_reason(checkpoint_rules()))
-
-
-def checkpoint_status_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Checkpoint rows with the first failed check, null when valid."""
-    return checkpoint_reasons(checkpoints(spark, root)).select(
-        "partition_key", "run_id", "last_batch", "status", "reason")
-
-
 CHECKPOINT_STATUS_VALIDATION_SQL = """SELECT partition_key, run_id, last_batch, status, CASE
   WHEN status IS NULL OR status NOT IN ('init', 'processing', 'completed') THEN 'bad_status'
   WHEN updated_at IS NULL THEN 'no_time'
@@ -176,25 +165,15 @@ SELECT groups_total, groups_completed, groups_total > 0 AND groups_total = group
 
 def run_state_summary(spark: SparkSession, root: str) -> DataFrame:
     """Files listed and loaded, rows loaded, distinct entries, groups completed."""
-    from tablekeep.plans.common import source_files
-    rows = intake(spark, root)
-    keyed = with_key(rows)
-    figures = [
-        source_files(spark, root).select(F.lit("files_listed").alias("k"), F.count(F.lit(1)).alias("v")),
-        rows.select(F.lit("files_loaded").alias("k"), F.count_distinct("file_id").alias("v")),
-        rows.select(F.lit("rows_loaded").alias("k"), F.count(F.lit(1)).alias("v")),
-        keyed.filter(F.col("_valid")).select("_key").distinct()
-        .select(F.lit("entries").alias("k"), F.count(F.lit(1)).alias("v")),
-        latest_checkpoint_state(spark, root).select(
-            F.lit("groups_completed").alias("k"), F.count_if(F.col("status") == "completed").alias("v")),
-    ]
-    # five one-row aggregates stacked and folded into one row (no cross join)
-    stacked = figures[0]
-    for f in figures[1:]:
-        stacked = stacked.unionByName(f)
-    names = ["files_listed", "files_loaded", "rows_loaded", "entries", "groups_completed"]
-    return stacked.agg(*[F.coalesce(F.max(F.when(F.col("k") == n, F.col("v"))), F.lit(0))
-                         .cast("bigint").alias(n) for n in names])
+    one = F.lit(1)
+    listed = source_files(spark, root).agg(F.count(one).alias("files_listed"))
+    loaded = with_key(intake(spark, root)).agg(
+        F.count_distinct("file_id").alias("files_loaded"), F.count(one).alias("rows_loaded"),
+        F.count_distinct(F.when(F.col("_valid"), F.col("_key"))).alias("entries"))
+    done = latest_checkpoint_state(spark, root).agg(F.count_if(F.col("status") == "completed").alias("groups_completed"))
+    # three one-row aggregates stacked and folded into one row (no cross join)
+    stacked = listed.unionByName(loaded, allowMissingColumns=True).unionByName(done, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
 
 
 RUN_STATE_SUMMARY_SQL = f"""WITH {KEYED_INTAKE_SQL}, {LATEST_CHECKPOINT_SQL}

@@ -107,9 +107,19 @@ def test_running_agg_and_previous_row(spark):
     w = Window.partitionBy("g").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     ref = df.withColumn("cum", F.sum("v").over(w))
     assert rows(out.select("g", "pos", "cum")) == rows(ref.select("g", "pos", "cum"))
-    prev = previous_row(df, ["g"], "pos", ["v"])
+    # a null group, and null values, also where a bucket ends
+    df = df.union(df.select(F.lit(None), "pos", F.when(F.col("pos") % 64 > 0, F.col("v"))))
     ref2 = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("g").orderBy("pos")))
-    assert rows(prev.select("g", "pos", "prev_v")) == rows(ref2.select("g", "pos", "prev_v"))
+    for size in (1, 64, 1 << 20):
+        prev = previous_row(df, ["g"], "pos", ["v"], bucket_rows=size)
+        assert rows(prev) == rows(ref2)
+
+
+def test_positions_return_only_kept_columns(spark):
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 1, None)], "g string, o int, v string")
+    out = ordered_positions(df, ["g"], [F.col("o")], keep=["v"])
+    assert out.columns == ["g", "v", "pos"]
+    assert rows(out) == [("a", "x", 2), ("a", "y", 1), ("b", None, 1)]
 
 
 def test_positions_split_many_copies_of_one_row(spark):
