@@ -41,6 +41,14 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+def conversations(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "conversations")
+
+
+def pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "pages")
+
+
 # Entry key model in DuckDB SQL: intake rows with key, valid, grp, handle.
 KEYED_INTAKE_SQL = f"""
 keyed AS (

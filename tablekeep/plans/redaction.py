@@ -1,5 +1,5 @@
-"""Masking and counting of mail addresses in notes and documents. Outputs
-hold masked text or counts only; no matched address is returned."""
+"""Masking and counting of mail addresses in notes, documents, conversations
+and web pages. Outputs hold masked text or counts only; no matched address is returned."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablekeep.functions.redact import ADDRESS_PATTERN, exposure_counts, redact_addresses
 from tablekeep.operators.dedup import survivor_report
 from tablekeep.operators.keys import with_key
-from tablekeep.plans.common import KEYED_INTAKE_SQL, documents, intake
+from tablekeep.plans.common import KEYED_INTAKE_SQL, conversations, documents, intake, pages
 
 
 def notes_address_redaction(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +58,37 @@ SELECT source, count(*)::BIGINT AS documents, count(*) FILTER (WHERE n > 0)::BIG
   sum(n)::BIGINT AS matches FROM m GROUP BY source"""
 
 
+def conversation_address_redaction(spark: SparkSession, root: str) -> DataFrame:
+    """Every turn with each address in its text replaced by [EMAIL]."""
+    return conversations(spark, root).select("conv_id", "turn", "role", redact_addresses("text").alias("text_redacted"))
+
+
+CONVERSATION_ADDRESS_REDACTION_SQL = f"""SELECT conv_id, turn, role,
+  regexp_replace(text, '{ADDRESS_PATTERN}', '[EMAIL]', 'g') AS text_redacted FROM conversations"""
+
+
+def conversation_exposure_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per role: turns, turns holding an address, and addresses."""
+    return exposure_counts(conversations(spark, root), "text", ["role"], rows_name="turns")
+
+
+CONVERSATION_EXPOSURE_AUDIT_SQL = f"""WITH m AS (SELECT role,
+  coalesce(len(regexp_extract_all(text, '{ADDRESS_PATTERN}')), 0) AS n FROM conversations)
+SELECT role, count(*)::BIGINT AS turns, count(*) FILTER (WHERE n > 0)::BIGINT AS rows_affected,
+  sum(n)::BIGINT AS matches FROM m GROUP BY role"""
+
+
+def page_address_redaction(spark: SparkSession, root: str) -> DataFrame:
+    """Every web page with each address in its address line and markup
+    replaced by [EMAIL], those in mail links included."""
+    return pages(spark, root).select("page_id", redact_addresses("url").alias("url_redacted"),
+                                     redact_addresses("html").alias("html_redacted"))
+
+
+PAGE_ADDRESS_REDACTION_SQL = f"""SELECT page_id, regexp_replace(url, '{ADDRESS_PATTERN}', '[EMAIL]', 'g') AS url_redacted,
+  regexp_replace(html, '{ADDRESS_PATTERN}', '[EMAIL]', 'g') AS html_redacted FROM pages"""
+
+
 def document_duplicate_report(spark: SparkSession, root: str, max_chars: int = 20_000) -> DataFrame:
     """Per language: kept documents, survivors after keeping the smallest
     doc_id per normalized text, and rows removed.

@@ -42,6 +42,10 @@ JOB_RUNS = _s(("job", StringType()), ("run_no", LongType()),
 DOCUMENTS = _s(("doc_id", LongType()), ("text", StringType()), ("lang", StringType()),
                ("source", StringType()), ("n_chars", LongType()))
 
+CONVERSATIONS = _s(("conv_id", LongType()), ("turn", LongType()), ("role", StringType()), ("text", StringType()))
+
+PAGES = _s(("page_id", LongType()), ("url", StringType()), ("html", StringType()))
+
 TABLES = {
     "workspaces": WORKSPACES,
     "source_files": SOURCE_FILES,
@@ -51,4 +55,6 @@ TABLES = {
     "export_batches": EXPORT_BATCHES,
     "job_runs": JOB_RUNS,
     "documents": DOCUMENTS,
+    "conversations": CONVERSATIONS,
+    "pages": PAGES,
 }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.operators import profile, rules
 from tablekeep.operators.progress import running_progress
-from tablekeep.plans import ledger, listing
+from tablekeep.plans import ledger, listing, redaction
 from tablekeep.schemas import TABLES
 from tablekeep.sources.exports import parquet_export
 from tablekeep.sources.tables import delete_range
@@ -172,3 +172,16 @@ def test_run_state_summary(spark, logs):
         (1, 1, "o", " K:g", None, None, None), (1, 2, "o", "k:G ", None, None, None), (9, 1, "o", "other", None, None, None),
         (None, 1, "o", None, None, None, None), (9, 2, "o", "  ", None, None, None)])
     assert rows(ledger.run_state_summary(spark, logs)) == [(3, 2, 5, 2, 1)]
+
+
+def test_pages_and_turns_leave_no_address(spark, tmp_path):
+    # made-up addresses for the test
+    root = str(tmp_path)
+    table(spark, root, "conversations", [(1, 1, "user", "write to ann@mail.test, or bo.b@x.mail.test"), (1, 2, "assistant", None),
+                                         (1, 2, "user", "at @ noon"), (2, 1, None, "")])
+    table(spark, root, "pages", [(1, "http://x.test/?to=ann@mail.test", '<a href="mailto:ann@mail.test">Ann</a>'), (2, None, None)])
+    assert rows(redaction.conversation_address_redaction(spark, root)) == [
+        (1, 1, "user", "write to [EMAIL], or [EMAIL]"), (1, 2, "assistant", None), (1, 2, "user", "at @ noon"), (2, 1, None, "")]
+    assert rows(redaction.conversation_exposure_audit(spark, root)) == [("assistant", 1, 0, 0), ("user", 2, 1, 2), (None, 1, 0, 0)]
+    assert rows(redaction.page_address_redaction(spark, root)) == [
+        (1, "http://x.test/?to=[EMAIL]", '<a href="mailto:[EMAIL]">Ann</a>'), (2, None, None)]
