@@ -1,6 +1,7 @@
 """Main text of web pages by template deduction: markup tokens that occur alike
-across the pages of a host form equivalence classes, nested classes make up the
-host's template, and the slot that holds the article is read out of each page."""
+across the pages of a host form equivalence classes, which make up the host's
+template. Template places with the same text on all pages are no part of an
+article; all other text is, but for menus, notices and the like."""
 
 from __future__ import annotations
 
@@ -27,7 +28,8 @@ OTHER_TAGS = set("nav footer aside form script style noscript iframe template bu
 OTHER_NAMES = set("ad ads advert advertisement advertising sponsored promo banner cookie cookies consent notice popup modal "
                   "nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar aside widget related share social "
                   "newsletter subscribe comment comments disqus complementary contentinfo search".split())
-LEAST_SHARE = 0.5  # of the text on the pages that have it, for a slot to be the article's
+IN_ARTICLE = r"(^| )(article|main)(\.| |$)"  # in a token: its text is the article's even where pages share it
+LEAST_PAGES = 3  # with the same text in a place, for that text to be the template's
 
 
 def _walk(page: str, on_text: Callable[[tuple, str], None], on_open: Callable[[tuple], None] = lambda path: None,
@@ -83,31 +85,36 @@ def _walk(page: str, on_text: Callable[[tuple, str], None], on_open: Callable[[t
             on_open(path)
 
 
-def page_tokens(page: str) -> dict[str, tuple[int, int]]:
-    """Per markup token, as a path, how often the page has it and how many
-    characters of possible article text lie below it."""
+def page_tokens(page: str) -> dict[str, tuple[int, int, int]]:
+    """Per markup token, as a path, how often the page has it, and how many
+    characters of possible article text lie below it, with a hash of them."""
     counts: dict[tuple, int] = defaultdict(int)
-    chars: dict[tuple, int] = defaultdict(int)
+    texts: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
 
     def opened(path: tuple) -> None:
         counts[path[1:]] += path[0]
 
     def text(path: tuple, piece: str) -> None:
-        chars[path[1:]] += len(piece) - piece.count(" ")
+        if piece := piece.strip():
+            found = texts[path[1:]]
+            found[0] += len(piece) - piece.count(" ")
+            found[1] += xxhash.xxh64_intdigest(piece)
     _walk(page, text, opened)
-    below: dict[tuple, int] = defaultdict(int)
-    for path, n in chars.items():
+    below: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
+    for path, (chars, mark) in texts.items():
         for depth in range(len(path) + 1):
-            below[path[:depth]] += n
-    return {" ".join(path): (n, below[path]) for path, n in [*counts.items(), ((), 1)] if n}
+            total = below[path[:depth]]
+            total[0] += chars
+            total[1] += mark
+    return {" ".join(path): (n, below[path][0], below[path][1] % 2**63) for path, n in [*counts.items(), ((), 1)] if n}
 
 
-def article_text(page: str | None, slots: Iterable[str]) -> str:
-    """The text in the page's deepest listed slot, or all that may be article
-    text where it has none of them: one line per block, single-spaced."""
-    blocks: list[tuple[tuple, list[str]]] = []
+def article_text(page: str | None, fixed: Iterable[str]) -> str:
+    """All text of the page that may be the article's and lies in none of the
+    listed places: one line per block, single-spaced."""
+    blocks: list[list[str]] = []
     fresh = True
-    seen = set()
+    places = {tuple(place.split()) for place in fixed}
 
     def broke() -> None:
         nonlocal fresh
@@ -115,46 +122,56 @@ def article_text(page: str | None, slots: Iterable[str]) -> str:
 
     def text(path: tuple, piece: str) -> None:
         nonlocal fresh
+        if places and any(path[1:depth] in places for depth in range(2, len(path) + 1)):
+            return
         if fresh:
-            blocks.append((path[1:], []))
+            blocks.append([])
             fresh = False
-        blocks[-1][1].append(piece)
-    _walk(page or "", text, lambda path: seen.add(path[1:]) if path[0] else None, broke)
-    slot = max((s for s in map(lambda s: tuple(s.split()), slots) if s in seen), key=len, default=())
-    lines = (" ".join(html.unescape("".join(pieces)).split()) for path, pieces in blocks if path[:len(slot)] == slot)
-    return "\n".join(filter(None, lines))
+        blocks[-1].append(piece)
+    _walk(page or "", text, on_break=broke)
+    return "\n".join(filter(None, (" ".join(html.unescape("".join(pieces)).split()) for pieces in blocks)))
 
 
-def host_slots(pages: DataFrame) -> DataFrame:
-    """One row per host with `slots`, the template places that hold articles.
+def host_templates(pages: DataFrame) -> DataFrame:
+    """One row per host with `fixed`, the template places whose text is no article's.
 
     A token's occurrence vector (how often each page has it) is summed up as a
     hash, so tokens with equal vectors meet without any page list. A class is
-    valid if its tokens occur once a page; of valid classes, those are slots
-    that hold most of the text of the pages they occur on."""
+    valid if its tokens occur once a page. Of valid classes on most pages of
+    the host, those places are fixed that have the same text on all their pages
+    while the pages differ. Places inside an article, or with over half of the
+    text, never are: there pages agree because they are near copies."""
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple, list[int]] = defaultdict(lambda: [0] * 5)
+        ranges: dict[tuple, tuple[int, ...]] = {}
         for batch in batches:
             for host, key, page in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 found = page_tokens(page or "")
                 mark = xxhash.xxh32_intdigest(str(key))
-                for token, (n, chars) in found.items():
+                _, page_chars, page_text = found[""]
+                for token, (n, chars, text) in found.items():
                     total = sums[host, token]
-                    for i, value in enumerate((1, n, n * mark, chars, found[""][1])):
+                    for i, value in enumerate((1, n, n * mark, chars, page_chars)):
                         total[i] += value
-        rows = [(*key, *values) for key, values in sums.items()]
+                    low, high, page_low, page_high = ranges.get((host, token), (text, text, page_text, page_text))
+                    ranges[host, token] = min(low, text), max(high, text), min(page_low, page_text), max(page_high, page_text)
+        rows = [(*key, *values, *ranges[key]) for key, values in sums.items()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) if i else pa.array(c, pa.string()) for i, c in enumerate(zip(*rows))],
-                                             ["host", "token", "pages", "n", "vector", "chars", "page_chars"])
-    counted = pages.select("host", "page_id", "html").mapInArrow(
-        tokens, "host string, token string, pages long, n long, vector long, chars long, page_chars long")
+                                             ["host", "token", *counts, *lows_and_highs])
     counts = ["pages", "n", "vector", "chars", "page_chars"]
-    total = counted.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in counts])
+    lows_and_highs = ["low", "high", "page_low", "page_high"]
+    counted = pages.select("host", "page_id", "html").mapInArrow(
+        tokens, "host string, token string, " + ", ".join(f"{c} long" for c in counts + lows_and_highs))
+    total = counted.groupBy("host", "token").agg(
+        *[F.sum(c).alias(c) for c in counts], *[(F.min if "low" in c else F.max)(c).alias(c) for c in lows_and_highs])
     alike = Window.partitionBy("host", "pages", "vector")
-    return (total.withColumn("class_size", F.count("*").over(alike))
-            .filter((F.col("n") == F.col("pages")) & (F.col("chars") > LEAST_SHARE * F.col("page_chars"))
-                    & ((F.col("class_size") > 1) | (F.col("token") == "")))
-            .groupBy("host").agg(F.collect_list("token").alias("slots")))
+    fixed = ((F.col("n") == F.col("pages")) & (F.col("class_size") > 1) & (F.col("pages") >= LEAST_PAGES) & (F.col("chars") > 0)
+             & (F.col("low") == F.col("high")) & (F.col("page_low") < F.col("page_high"))
+             & (2 * F.col("chars") <= F.col("page_chars")) & ~F.col("token").rlike(IN_ARTICLE))
+    return (total.withColumn("class_size", F.count("*").over(alike)).groupBy("host")
+            .agg(F.max("pages").alias("host_pages"), F.collect_list(F.when(fixed, F.struct("token", "pages"))).alias("places"))
+            .select("host", F.expr("transform(filter(places, p -> 2 * p.pages > host_pages), p -> p.token)").alias("fixed")))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -162,16 +179,16 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     html gives empty text; pages without a url count as one host."""
     hosted = pages.select("page_id", "url", "html", F.coalesce(
         F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit("")).alias("host"))
-    slots = written(host_slots(hosted), "host-slots").withColumnRenamed("host", "slot_host")
+    templates = written(host_templates(hosted), "host-templates").withColumnRenamed("host", "template_host")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [article_text(page.as_py(), slots.as_py() or ()) for page, slots in zip(batch.column(2), batch.column(3))]
+            texts = [article_text(page.as_py(), fixed.as_py() or ()) for page, fixed in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
     kind = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(slots, F.col("host") == F.col("slot_host"), "left").select("page_id", "url", "html", "slots").mapInArrow(
+    return hosted.join(templates, F.col("host") == F.col("template_host"), "left").select("page_id", "url", "html", "fixed").mapInArrow(
         extract, f"page_id {kind}, url string, text string, n_chars long")
 
 

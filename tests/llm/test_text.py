@@ -91,3 +91,25 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[2] == "Stone & lamplamp\nFirst bold, then more lamplamp.\nSecond"
     assert (got[6], got[7], got[8]) == ("", "", "just text")
+
+
+def page_texts(spark, pages):
+    rows = [(i, f"https://{host}.example.org/{i}", page) for i, (host, page) in enumerate(pages)]
+    got = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got)]
+
+
+def test_page_text_keeps_what_surrounds_the_largest_part(spark):
+    long = "stone lamp river " * 20
+    pages = [("one", f"<html><body><nav>Menu</nav><article><h1>Title</h1><p>{long}</article></body></html>")]
+    pages += [("tables", f"<html><body><div><h1>Title {i}</h1><p>Before</p><table><tr><td>{long}{i}</td></tr></table><p>After</p></div>"
+               "</body></html>") for i in range(4)]
+    got = page_texts(spark, pages)
+    assert got == [f"Title\n{long.strip()}", *[f"Title {i}\nBefore\n{long}{i}\nAfter" for i in range(4)]]
+
+
+def test_page_text_leaves_out_what_all_pages_of_a_host_say(spark):
+    pages = [("site", f"<html><body><div class=top>Our little site</div><div><h1>Title {i}</h1><p>A longer text {i}</p></div></body></html>")
+             for i in range(4)]
+    pages += [("copies", "<html><body><div><h1>Title</h1></div><p>Equal text</p></body></html>")] * 4
+    assert page_texts(spark, pages) == [*[f"Title {i}\nA longer text {i}" for i in range(4)], *["Title\nEqual text"] * 4]
