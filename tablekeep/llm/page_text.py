@@ -8,7 +8,8 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -28,23 +29,47 @@ OTHER_TAGS = set("nav footer aside form script style noscript iframe template bu
 OTHER_NAMES = set("ad ads advert advertisement advertising sponsored promo banner cookie cookies consent notice popup modal "
                   "nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar aside widget related share social "
                   "newsletter subscribe comment comments disqus complementary contentinfo search".split())
+# What such names are put together with: site-footer is a footer, but has-sidebar is no sidebar.
+PLACE_NAMES = set("site main top bottom left right primary secondary global list area box bar section block wrapper container inner "
+                  "links buttons form thread posts signup".split())
+WHOLE = set("html body main article".split())  # never left out for their names
 IN_ARTICLE = r"(^| )(article|main)(\.| |$)"  # in a token: its text is the article's even where pages share it
 LEAST_PAGES = 3  # with the same text in a place, for that text to be the template's
 
 
-def _walk(page: str, on_text: Callable[[tuple, str], None], on_open: Callable[[tuple], None] = lambda path: None,
-          on_break: Callable[[], None] = lambda: None) -> None:
-    """Reads a page once. A path is a tuple of markup tokens from the root, each
-    a tag with its class, id and role names; None in front marks text that
-    belongs to menus, notices and the like."""
-    open_: list[tuple[str, tuple]] = []
-    path: tuple = (True,)
-    at, end = 0, len(page)
+@lru_cache(1 << 14)
+def _names(attributes: str) -> tuple[str, frozenset[str]]:
+    """An element's class, id and role names for its token, and which of
+    OTHER_NAMES they are. A name counts as a whole, with its place or number."""
+    parts, other = set(), set()
+    for m in NAMES.finditer(attributes):
+        for name in "".join(filter(None, m.groups())).lower().split():
+            words = set(re.findall(r"[a-z]+", name))
+            parts |= words
+            if words <= OTHER_NAMES | PLACE_NAMES:
+                other |= words & OTHER_NAMES
+    return "".join(f".{part}" for part in sorted(parts)), frozenset(other)
+
+
+def _walk(page: str) -> list[tuple[tuple[str, ...], int, str | None]]:
+    """Reads a page once: per element that opens its path and None, and per
+    piece of text its path, the number of its block and the text. A path is a
+    tuple of markup tokens from the root, each a tag with its class, id and role
+    names. Menus, notices and the like are left out.
+
+    Names leave out no element that holds the main part or the first article of
+    the page; later articles may be comments or teasers."""
+    found_parts: list[tuple[tuple[list[bool], ...], tuple[str, ...], int, str | None]] = []
+    open_: list[tuple[str, tuple, tuple[str, ...]]] = []
+    # Per open element that its names leave out, whether that still holds; None below tags that are always left out.
+    left_out: tuple[list[bool], ...] | None = ()
+    path: tuple[str, ...] = ()
+    at, end, block, seen_article = 0, len(page), 0, False
     while at < end:
         found = MARKUP.search(page, at)
         stop = found.start() if found else end
-        if stop > at and path[0]:
-            on_text(path, page[at:stop])
+        if stop > at and left_out is not None:
+            found_parts.append((left_out, path, block, page[at:stop]))
         if not found:
             break
         at = found.end()
@@ -52,13 +77,13 @@ def _walk(page: str, on_text: Callable[[tuple, str], None], on_open: Callable[[t
             continue
         tag = found[2].lower()
         if tag not in INLINE:
-            on_break()
-        elif tag == "br" and path[0]:
-            on_text(path, " ")
+            block += 1
+        elif tag == "br" and left_out is not None:
+            found_parts.append((left_out, path, block, " "))
         if found[1]:
             for depth in range(len(open_) - 1, -1, -1):
                 if open_[depth][0] == tag:
-                    path = open_[depth][1]
+                    _, left_out, path = open_[depth]
                     del open_[depth:]
                     break
             continue
@@ -71,18 +96,28 @@ def _walk(page: str, on_text: Callable[[tuple, str], None], on_open: Callable[[t
         if tag not in INLINE:  # a new block ends an open paragraph
             for depth in range(len(open_) - 1, -1, -1):
                 if open_[depth][0] in ("p", tag if tag in ("li", "dt", "dd", "tr", "td", "th", "option") else "p"):
-                    path = open_[depth][1]
+                    _, left_out, path = open_[depth]
                     del open_[depth:]
                     break
                 if open_[depth][0] not in INLINE:
                     break
-        open_.append((tag, path))
-        names = sorted({n for m in NAMES.finditer(found[3]) for n in re.findall(r"[a-z]+", "".join(filter(None, m.groups())).lower())})
-        inside_article = any(t.split(".")[0] in ("article", "main") for t in path[1:])
-        other = tag in OTHER_TAGS or not OTHER_NAMES.isdisjoint(names) or tag == "header" and not inside_article
+        open_.append((tag, left_out, path))
+        names, other = _names(found[3])
+        if left_out is not None and (tag == "main" or tag == "article" and not seen_article):
+            seen_article = seen_article or tag == "article"
+            for holds in left_out:
+                holds[0] = False
+        if tag in OTHER_TAGS or tag == "header" or other:
+            inside_article = any(t.split(".")[0] in ("article", "main") for t in path)
+            if tag in OTHER_TAGS or tag == "header" and not inside_article:
+                left_out = None
+            elif left_out is not None and tag not in WHOLE and (other - {"header"} if inside_article else other):
+                left_out = (*left_out, [True])
         if tag not in INLINE or other:
-            path = (path[0] and not other, *path[1:], ".".join([tag, *names]))
-            on_open(path)
+            path = (*path, tag + names)
+            if left_out is not None:
+                found_parts.append((left_out, path, block, None))
+    return [part for left_out, *part in found_parts if not any(holds[0] for holds in left_out)]
 
 
 def page_tokens(page: str) -> dict[str, tuple[int, int, int]]:
@@ -90,16 +125,13 @@ def page_tokens(page: str) -> dict[str, tuple[int, int, int]]:
     characters of possible article text lie below it, with a hash of them."""
     counts: dict[tuple, int] = defaultdict(int)
     texts: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
-
-    def opened(path: tuple) -> None:
-        counts[path[1:]] += path[0]
-
-    def text(path: tuple, piece: str) -> None:
-        if piece := piece.strip():
-            found = texts[path[1:]]
+    for path, _, piece in _walk(page):
+        if piece is None:
+            counts[path] += 1
+        elif piece := piece.strip():
+            found = texts[path]
             found[0] += len(piece) - piece.count(" ")
             found[1] += xxhash.xxh64_intdigest(piece)
-    _walk(page, text, opened)
     below: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
     for path, (chars, mark) in texts.items():
         for depth in range(len(path) + 1):
@@ -112,24 +144,12 @@ def page_tokens(page: str) -> dict[str, tuple[int, int, int]]:
 def article_text(page: str | None, fixed: Iterable[str]) -> str:
     """All text of the page that may be the article's and lies in none of the
     listed places: one line per block, single-spaced."""
-    blocks: list[list[str]] = []
-    fresh = True
+    blocks: dict[int, list[str]] = defaultdict(list)
     places = {tuple(place.split()) for place in fixed}
-
-    def broke() -> None:
-        nonlocal fresh
-        fresh = True
-
-    def text(path: tuple, piece: str) -> None:
-        nonlocal fresh
-        if places and any(path[1:depth] in places for depth in range(2, len(path) + 1)):
-            return
-        if fresh:
-            blocks.append([])
-            fresh = False
-        blocks[-1].append(piece)
-    _walk(page or "", text, on_break=broke)
-    return "\n".join(filter(None, (" ".join(html.unescape("".join(pieces)).split()) for pieces in blocks)))
+    for path, block, piece in _walk(page or ""):
+        if piece is not None and not (places and any(path[:depth] in places for depth in range(1, len(path) + 1))):
+            blocks[block].append(piece)
+    return "\n".join(filter(None, (" ".join(html.unescape("".join(pieces)).split()) for pieces in blocks.values())))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

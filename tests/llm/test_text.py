@@ -113,3 +113,11 @@ def test_page_text_leaves_out_what_all_pages_of_a_host_say(spark):
              for i in range(4)]
     pages += [("copies", "<html><body><div><h1>Title</h1></div><p>Equal text</p></body></html>")] * 4
     assert page_texts(spark, pages) == [*[f"Title {i}\nA longer text {i}" for i in range(4)], *["Title\nEqual text"] * 4]
+
+
+def test_page_text_compares_whole_names():
+    page = ("<body class='has-sidebar'><div class='widget page'><div class=promo>Buy</div><article class='post no-comments'>"
+            "<header class='entry-header'><h1>Title</h1></header><p>Text</p><div class='comment-list'>Nice!</div></article></div>"
+            "<div id=comments><article class=reply>Me too</article></div><div class='site-footer'>Us</div><div class='ad-2'>Ad</div></body>")
+    assert page_text.article_text(page, []) == "Title\nText"
+    assert page_text.article_text("<main class=search><article class='related'>Text</article></main>", []) == "Text"
