@@ -1,5 +1,5 @@
 """Personal data by anchor expansion: one Aho-Corasick pass finds at-signs,
-plus signs, digits, web schemes and identifier cues, and a parser for each kind
+plus signs, digits, web schemes and words before secrets, and a parser for each kind
 expands from there and validates what it finds."""
 
 from __future__ import annotations
@@ -24,10 +24,17 @@ ADDRESS = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 DOTTED = re.compile(r"[0-9.]+")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Characters of an account number by country.
+ACCOUNT_LENGTHS = {country: int(length) for length, countries in (row.split(":") for row in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+    "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG",
+    "25:AO CV GW LY MZ PT ST", "26:DZ IR IS TR", "27:BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    "28:AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
+ACCOUNTS = {country: re.compile(f"[0-9]{{2}}(?:[ \\u00a0-]?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+            for country, length in ACCOUNT_LENGTHS.items()}  # what follows the country
 URL = re.compile(r"[a-z]+://[^\s\"'<>]+")
-SECRET = re.compile(r"\s?[=:]\s?[\"']?([A-Za-z0-9_+/.-]{16,})")
-# Words before a value that should not be published.
+SECRET = re.compile(r"[\"']?\s?[=:]\s?[\"']?([A-Za-z0-9_+/.-]{16,})")
+# Words before a value that should not be published, in any case.
 CUES = ["token", "secret", "password", "api_key", "apikey", "access_key"]
 SCHEMES = ["http://", "https://", "ftp://"]
 
@@ -42,10 +49,16 @@ def _passes_mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _lower(text: str) -> str:
+    """The text in lower case, every character at its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if c.isascii() else c for c in text)
+
+
 @lru_cache(1)
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for kind, words in {"@": "@", "+": "+", "0": "0123456789", "url": SCHEMES, "secret": CUES, "iban": ["IBAN"]}.items():
+    for kind, words in {"@": "@", "+": "+", "0": "0123456789", "url": SCHEMES, "secret": CUES}.items():
         for word in words:
             found.add_word(word, (kind, len(word)))
     found.make_automaton()
@@ -66,7 +79,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         if valid:
             found[kind].append((start, end))
 
-    for last, (anchor, length) in _anchors().iter(text):
+    for last, (anchor, length) in _anchors().iter(_lower(text)):
         at = last + 1 - length
         if anchor == "0":
             if at >= ends["dotted"]:
@@ -78,6 +91,10 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 m = DIGITS.match(text, at)
                 digits = m[0].replace(" ", "").replace("-", "") if m.end() - at >= 16 else ""
                 take("card", at, m.end(), 16 <= len(digits) <= 19 and _passes_luhn(digits))
+            country = text[max(at - 2, 0):at]
+            if country in ACCOUNTS and at - 2 >= ends["iban"] and not text[max(at - 3, 0):at - 2].isalnum():
+                if (m := ACCOUNTS[country].match(text, at)) and _passes_mod97(country + re.sub("[^A-Z0-9]", "", m[0])):
+                    take("iban", at - 2, m.end())
         elif anchor == "@":
             start = at
             while start > ends["email"] and text[start - 1] in LOCAL:
@@ -93,10 +110,6 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         elif anchor == "secret" and at >= ends["secret"]:
             if m := SECRET.match(text, last + 1):
                 take("secret", *m.span(1))
-        elif anchor == "iban":
-            m = IBAN.search(text, last + 1, last + 48)
-            if m and m.start() >= ends["iban"]:
-                take("iban", *m.span(), _passes_mod97(m[0].replace(" ", "")))
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 

@@ -39,6 +39,15 @@ def test_private_data_is_found_and_masked(docs):
     assert all(not private_data.find_spans(r.text) for r in masked.collect())
 
 
+def test_account_numbers_and_secrets_in_common_forms():
+    # values made up for the test
+    for text, want in (("IBAN of the account holder, as agreed by phone in May: DE89 3704 0044 0532 0130 00.", "[IBAN]."),
+                       ("IBAN AT61 1904 3002 3457 3201 BIC ABCDEFGH", "IBAN [IBAN] BIC ABCDEFGH"), ("NO9386011117947", "[IBAN]"),
+                       ("DE89370400440532013001", "DE89370400440532013001"), ("API_KEY=abcdefgh12345678", "API_KEY=[SECRET]"),
+                       ('İ {"api_key": "abcdefgh12345678"}', 'İ {"api_key": "[SECRET]"}')):
+        assert private_data.masked(text).endswith(want)
+
+
 def test_private_data_digests(docs, no_docs):
     got = private_data.span_digests(docs).collect()
     assert len(got) == docs.count() and sum(r.n_email for r in got) == 2 == sum(r.n_card for r in got)
