@@ -3,7 +3,9 @@
 Index lists hold, per rare shingle, the sets that have it among their first
 ones, with its position; blocks of positions and sizes that cannot reach the
 threshold are skipped. A set that is close to a list's most typical set takes
-over that set's answers: only members that this leaves apart are compared."""
+over that set's answers: only members that this leaves apart are compared.
+That gives the components. Links run only inside them, so they are counted
+there, between blocks of sets that are compared with each other in full."""
 
 from __future__ import annotations
 
@@ -20,6 +22,8 @@ from tablekeep.llm.shingles import mix, shingle_sets
 
 BUCKETS = 1 << 20  # counters of how common shingles are: 4 MB, whatever the input size
 BLOCKS = 16
+SETS_AT_ONCE, SHINGLES_AT_ONCE = 1000, 1 << 20  # in a block of a component, on average
+COLUMNS_AT_ONCE = 4096
 
 
 def _set_table(docs: DataFrame, size: int) -> DataFrame:
@@ -101,14 +105,57 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row its id, `n_shingles` and `component_id`: the smallest id reached
-    by links between sets of which at least `percent` % of the union is shared.
-
-    Ids must be integers and unique. Null ids are left out; null, empty and
-    wordless texts have no shingles and link with nothing. Equal sets are
-    joined by fingerprint first, so copies cost no comparison."""
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
+def _count_links(sets: list[np.ndarray], copies: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
+    """Per set the copies of the others it is similar to. Sets of the first
+    block meet those of the second, or each other where there is no second."""
+    n = np.array([len(s) for s in sets])
+    _, column, common = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    kept = common[column] > 1  # a shingle that one set has alone is shared with none
+    row, column = np.repeat(np.arange(len(sets)), n)[kept], (np.cumsum(common > 1) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    x = np.flatnonzero(first)
+    y = x if first.all() else np.flatnonzero(~first)
+    both = np.zeros((len(x), len(y)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS_AT_ONCE]))
+        has = np.zeros((len(sets), min(COLUMNS_AT_ONCE, int(column[-1]) + 1 - start)), np.float32)
+        has[row[part], column[part] - start] = 1
+        both += has[x] @ has[y].T
+    shared = both.astype(np.int64)
+    similar = 100 * shared >= percent * (n[x][:, None] + n[y] - shared)
+    links = np.zeros(len(sets), np.int64)
+    if first.all():
+        np.fill_diagonal(similar, False)
+    else:
+        links[y] = copies[x] @ similar
+    links[x] = similar @ copies[y]
+    return links
+
+
+def _class_links(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per class of equal sets (`id`, `n`, `copies`, `component_id`) the number
+    of documents in other classes that it links with. A component is cut into
+    blocks, and each pair of blocks is a group of its own, wherever it runs."""
+    def count(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        blocks = group["block"].to_numpy()
+        links = _count_links(list(shingle_sets(pa.concat_arrays(group["text"].chunks), size)), group["copies"].to_numpy(),
+                             blocks == blocks.min(), percent)
+        return pa.table({"id": group["id"], "links": pa.array(links)})
+    blocks = nodes.groupBy("component_id").agg(F.ceil(F.greatest(
+        F.count("*") / SETS_AT_ONCE, F.sum("n") / SHINGLES_AT_ONCE)).cast("int").alias("blocks"))
+    placed = nodes.join(blocks, "component_id").select(
+        "id", "copies", "component_id", "blocks", F.expr("int(pmod(xxhash64(id), blocks))").alias("block"))
+    pairs = placed.join(texts, "id").select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).select(
+        "id", "copies", "text", "component_id", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    return pairs.groupBy("component_id", "x", "y").applyInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+
+
+def _components(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, ...]:
+    """Per document (`id`, `text`) its `n` and `component_id`; the classes of
+    equal sets; their further members; links that hold the components
+    together, not all there are; and the texts of the linked sets."""
     table = written(_set_table(docs, size), "shingle-sets")
     sets = table.filter("id is not null").select("id", "n", "f1", "f2")
     first = sets.filter("n > 0").groupBy("n", "f1", "f2").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
@@ -138,18 +185,40 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     open_pairs = x.join(y, "shingle").filter(F.col("xroot") < F.col("yroot")).filter(_may_reach(percent, "x", "y")).select(
         F.col("xid").alias("a"), F.col("yid").alias("b")).distinct()
     more = written(_similar(open_pairs, texts, size, percent), "links")
-    edges = links.union(more).union(copies.toDF("a", "b"))
-    return sets.join(component_roots(edges), F.col("id") == F.col("node"), "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))
+    links = links.union(more)
+    roots = component_roots(links.union(copies.toDF("a", "b")))
+    found = sets.join(roots, F.col("id") == F.col("node"), "left").select("id", "n", F.coalesce("root", "id").alias("component_id"))
+    return found, first, copies, links, texts
+
+
+def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row its id, `n_shingles`, `component_id`: the smallest id reached by
+    links between sets of which at least `percent` % of the union is shared,
+    and `n_links`: with how many other documents it has such a link.
+
+    Ids must be integers and unique. Null ids are left out; null, empty and
+    wordless texts have no shingles and link with nothing. Equal sets are
+    joined by fingerprint first, so copies cost no comparison."""
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
+    found, first, copies, links, texts = _components(docs, size, percent)
+    found = written(found, "components")
+    classes = first.select(F.col("first").alias("id"), "copies")
+    linked = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
+    nodes = written(found.join(linked, "id").join(classes, "id"), "linked-sets")
+    counts = classes.join(_class_links(nodes, texts, size, percent), "id", "left").select(
+        F.col("id").alias("class"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")).filter("n_links > 0")
+    return found.join(copies, "id", "left").withColumn("class", F.coalesce("first", "id")).join(counts, "class", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of documents that share at least 90 % of their 3-word shingles."""
+    """Groups of documents that share at least 90 % of their 3-word shingles,
+    and with how many others each one does."""
     return similar_components(documents(spark, root), size=3, percent=90)
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without near copies, with their own columns only: of each
     group (5-word shingles, 80 %), the one with the smallest id stays."""
-    groups = similar_components(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    groups = _components(docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null"), 5, 80)[0]
+    return docs.join(groups.filter("id <> component_id").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)

@@ -38,12 +38,15 @@ def components(texts, size, percent):
         w = re.findall(r"[^\x20\x09-\x0d]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t))
         sets[i] = {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
     root = {i: i for i in sets}
+    links = dict.fromkeys(sets, 0)
     for a in sets:
         for b in sets:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                links[a] += 1
+                links[b] += 1
                 low, high = sorted((root[a], root[b]))
                 root = {i: low if r == high else r for i, r in root.items()}
-    return {(i, len(s), root[i]) for i, s in sets.items()}
+    return {(i, len(s), root[i], links[i]) for i, s in sets.items()}
 
 
 def test_similar_documents(docs, texts):
@@ -51,10 +54,16 @@ def test_similar_documents(docs, texts):
         assert set(map(tuple, similar.similar_components(docs, size, percent).collect())) == components(texts, size, percent)
 
 
+def test_links_are_counted_across_blocks(docs, texts, monkeypatch):
+    monkeypatch.setattr(similar, "SETS_AT_ONCE", 7)
+    monkeypatch.setattr(similar, "COLUMNS_AT_ONCE", 50)
+    assert set(map(tuple, similar.similar_components(docs, 3, 90).collect())) == components(texts, 3, 90)
+
+
 def test_one_of_each_group(docs, texts):
     kept = similar.one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {root for _, _, root in components(texts, 5, 80)}
+    assert {r.doc_id for r in kept.collect()} == {root for _, _, root, _ in components(texts, 5, 80)}
 
 
 def test_repeated_passages(docs, texts):
