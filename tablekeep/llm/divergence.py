@@ -6,8 +6,9 @@ cutting costs as much as the vocabulary, not as much as the text."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,61 +19,97 @@ from tablekeep.llm.common import documents, written
 
 TERM = r"([^\x00-\x40\x5B-\x60\x7B-\x7F]+)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-ENTRIES_AT_ONCE = 200_000  # chunks that a task counts before it passes them on
+WORDS_AT_ONCE = 5_000_000  # that a task counts together before it passes them on
+BITMAP_WORDS = 1 << 18  # of 64 bits: 4 MB, whatever the input size
+ROWS_AT_ONCE = 50_000
 CELLS_AT_ONCE = 1 << 21  # of a table of terms by sources, compared in one task
 SCALE, SMOOTHING = 1_000_000_000, 5
 
 
 def _chunk_counts(docs: DataFrame, least_docs: int) -> DataFrame:
-    """Rows of (lang, source, chunk) with `n` occurrences in `docs` documents.
-    Each document is in one row per chunk only, so both may be added up. `ids`
-    number the documents while they are fewer than `least_docs`."""
+    """Rows of (lang, chunk) from each task: in how many of its documents (`docs`)
+    the chunk is, and how often (`ns`) in which `sources`. A document is in one
+    row per chunk only, so all of these add up. `ids` number the documents
+    within their `part` while they are fewer than `least_docs`."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[tuple[str, str], dict[bytes, list]] = {}
-        entries = 0
-
-        def passed_on() -> pa.RecordBatch:
-            rows = [(*group, chunk, n, docs, ids if docs < least_docs else None)
-                    for group, chunks in groups.items() for chunk, (n, docs, ids) in chunks.items()]
-            groups.clear()
-            kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 6, kinds)],
-                                              ["lang", "source", "chunk", "n", "docs", "ids"])
+        chunks, words, docs, n = defaultdict(count().__next__), [], [], 0  # each chunk has a number, in order of appearance
         for batch in batches:
             for lang, source, number, text in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                chunks = groups.setdefault((lang, source), {})
-                before = len(chunks)
-                for chunk, n in Counter(text.split()).items():
-                    entry = chunks.get(chunk)
-                    if entry is None:
-                        chunks[chunk] = [n, 1, [number]]
-                    else:
-                        entry[0] += n
-                        entry[1] += 1
-                        if entry[1] < least_docs:
-                            entry[2].append(number)
-                entries += len(chunks) - before
-                if entries > ENTRIES_AT_ONCE:
-                    yield passed_on()
-                    entries = 0
-        yield passed_on()
+                found = text.split()
+                if found:
+                    words.append(np.fromiter(map(chunks.__getitem__, found), np.int64, len(found)))
+                    docs.append((lang, source, number))
+                    n += len(found)
+                if n > WORDS_AT_ONCE:
+                    yield from _counted(chunks, words, docs, least_docs)
+                    chunks, words, docs, n = defaultdict(count().__next__), [], [], 0
+        if docs:
+            yield from _counted(chunks, words, docs, least_docs)
     return docs.select("lang", "source", F.monotonically_increasing_id(), F.col("text").cast("binary")).mapInArrow(
-        run, "lang string, source string, chunk string, n long, docs long, ids array<long>")
-
-
-def _kept_terms(counts: DataFrame, terms: DataFrame, least_docs: int) -> DataFrame:
-    """`lang` and `term` for the terms that at least `least_docs` documents have.
+        run, "lang string, chunk string, docs long, sources array<string>, ns array<long>, part long, ids array<int>")
+
+
+def _counted(chunks: dict[bytes, int], words: list[np.ndarray], docs: list[tuple[str, str, int]], least_docs: int) -> Iterator[pa.RecordBatch]:
+    """The rows of `_chunk_counts` for documents given as their chunks' numbers.
+    One sort by chunk, language, source and document brings together all that is counted."""
+    order = sorted(range(len(docs)), key=docs.__getitem__)
+    names = [sorted({d[i] for d in docs}) for i in (0, 1)]
+    places = [{name: k for k, name in enumerate(n)} for n in names]
+    lang, source = (np.array([places[i][docs[d][i]] for d in order]) for i in (0, 1))
+    number = np.array([docs[d][2] for d in order], np.int64)
+    found = np.concatenate([words[d] * len(docs) + place for place, d in enumerate(order)])
+    found.sort()
+    pair = np.flatnonzero(np.diff(found, prepend=-1))  # where another document or chunk begins
+    times = np.diff(pair, append=len(found))
+    chunk, doc = np.divmod(found[pair], len(docs))
+    new_row = np.diff(chunk * len(names[0]) + lang[doc], prepend=-1) != 0
+    row = np.flatnonzero(new_row)
+    use = np.flatnonzero(new_row | (np.diff(source[doc], prepend=-1) != 0))
+    size = np.diff(row, append=len(pair))
+    few = size < least_docs
+    lists = lambda lengths, values: pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+    uses = np.diff(np.searchsorted(use, row), append=len(use))
+    taken = lambda values, which: pa.array(values, pa.string()).take(pa.array(which))
+    batch = pa.RecordBatch.from_arrays([
+        taken(names[0], lang[doc[row]]), taken(chunks, chunk[row]), pa.array(size), lists(uses, taken(names[1], source[doc[use]])),
+        lists(uses, pa.array(np.add.reduceat(times, use))), pa.array(np.full(len(row), number[0] >> 33)),
+        lists(np.where(few, size, 0), pa.array((number[doc[np.repeat(few, size)]] & (2**33 - 1)).astype(np.int32)))],
+        ["lang", "chunk", "docs", "sources", "ns", "part", "ids"])
+    yield from (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(row), ROWS_AT_ONCE))
+
+
+def _listed(counts: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The rows whose (lang, chunk) may be among the given ones, and few others.
+    A bitmap of fixed size tells, so rows are dropped before they are shuffled."""
+    bit = F.pmod(F.xxhash64("lang", "chunk"), F.lit(BITMAP_WORDS * 64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bitmap = chunks.groupBy(F.floor(bit / 64).alias("place")).agg(F.bit_or(mask).alias("bits"))
+    return counts.join(F.broadcast(bitmap), F.floor(bit / 64) == F.col("place")).filter(
+        F.col("bits").bitwiseAND(mask) != 0).drop("place", "bits")
+
+
+def _kept_terms(counts: DataFrame, least_docs: int) -> DataFrame:
+    """The terms that at least `least_docs` documents of a language have, with
+    the chunks that hold them and how many `times` each does.
 
     A term has at least the documents of its commonest chunk and at most those
     of all its chunks together. Only terms for which that leaves the answer open
     have their documents told apart, and those are few documents each chunk."""
-    chunks = counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs")).join(terms, "chunk")
-    bounds = written(chunks.groupBy("lang", "term").agg(F.max("docs").alias("low"), F.sum("docs").alias("high")), "term-bounds")
-    unsure = bounds.filter((F.col("low") < least_docs) & (F.col("high") >= least_docs)).select("lang", "term")
-    apart = counts.select("lang", "chunk", "ids").join(chunks.join(unsure, ["lang", "term"]).select("lang", "chunk", "term"), ["lang", "chunk"])
-    enough = apart.select("lang", "term", F.explode("ids").alias("id")).distinct().groupBy("lang", "term").count().filter(
-        F.col("count") >= least_docs)
-    return bounds.filter(F.col("low") >= least_docs).select("lang", "term").union(enough.select("lang", "term"))
+    # All languages of a chunk meet in one task, which cuts it into terms once.
+    totals = counts.select("lang", "chunk", "docs").repartition("chunk").groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"))
+    cut = totals.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs")).select(
+        "chunk", "langs", F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), 1).alias("terms"))
+    chunks = written(cut.select("chunk", "langs", F.explode("terms").alias("term")).select("chunk", "term", F.inline("langs")), "chunk-terms")
+    bounds = written(chunks.groupBy("lang", "term").agg(F.max("docs").alias("low"), F.sum("docs").alias("high")).filter(
+        F.col("high") >= least_docs), "term-bounds")
+    known = chunks.join(bounds, ["lang", "term"]).select("lang", "chunk", "term", (F.col("low") >= least_docs).alias("sure"))
+    known = written(known.groupBy("lang", "chunk", "term", "sure").agg(F.count("*").alias("times")), "known-terms")
+    unsure = known.filter("not sure").select("lang", "chunk", "term")
+    enough = _listed(counts.select("lang", "chunk", "part", "ids"), unsure).join(unsure, ["lang", "chunk"]).select(
+        "lang", "term", "part", F.explode("ids").alias("id")).distinct().groupBy("lang", "term").agg(F.count("*").alias("docs"))
+    enough = enough.filter(F.col("docs") >= least_docs).select("lang", "term")
+    return known.filter("sure").drop("sure").union(known.filter("not sure").drop("sure").join(enough, ["lang", "term"]).select(
+        "lang", "chunk", "term", "times"))
 
 
 def _share(count: Column) -> Column:
@@ -117,16 +154,13 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top_terms: int = 50
     terms still has its pairs; an empty table gives no rows."""
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts = written(_chunk_counts(docs, least_docs), "chunk-counts")
-    terms = counts.select("chunk").distinct().select(
-        "chunk", F.explode(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), 1)).alias("term")).groupBy(
-        "chunk", "term").agg(F.count("*").alias("times"))
-    terms = written(terms, "chunk-terms")
-    kept = written(_kept_terms(counts, terms, least_docs), "kept-terms")
-    used = counts.groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n")).join(terms, "chunk").groupBy("lang", "source", "term").agg(
-        F.sum(F.col("n") * F.col("times")).alias("n")).join(kept, ["lang", "term"])
-    used = written(used, "term-counts")
-
-    sizes = kept.groupBy("lang").agg(F.count("*").alias("kept"))
+    kept = written(_kept_terms(counts, least_docs), "kept-terms")
+    uses = _listed(counts.select("lang", "chunk", "sources", "ns"), kept).join(kept, ["lang", "chunk"]).select(
+        "lang", "term", "times", F.explode(F.arrays_zip("sources", "ns")).alias("use"))
+    used = written(uses.groupBy("lang", F.col("use.sources").alias("source"), "term").agg(
+        F.sum(F.col("use.ns") * F.col("times")).alias("n")), "term-counts")
+
+    sizes = kept.groupBy("lang").agg(F.count_distinct("term").alias("kept"))
     words = used.groupBy("lang", "source").agg(F.sum("n").alias("words"))
     groups = docs.select("lang", "source").distinct().join(words, ["lang", "source"], "left").join(sizes, "lang", "left").fillna(0, ["words", "kept"])
     groups = written(groups, "source-groups")

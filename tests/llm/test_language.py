@@ -128,7 +128,7 @@ def test_source_divergence(spark, docs, no_docs, monkeypatch):
     made = [(words.choice(["en", "en", "é", None]), words.choice("abc"), " ".join(
         words.choice(["Lamp{}", "{}lamp-lamp", "({})", "stone.{}", "Ä{}ß", "🙂{}"]).format(words.choice([*"123456789", "", "rare", "x"])) for _ in range(6)))
         for _ in range(120)] + [("zz", "a", "one"), ("zz", "b", None), ("zz", "c", "two")]
-    monkeypatch.setattr(divergence, "ENTRIES_AT_ONCE", 40)
+    monkeypatch.setattr(divergence, "WORDS_AT_ONCE", 40)
     monkeypatch.setattr(divergence, "CELLS_AT_ONCE", 5)
     got = divergence.source_divergence(spark.createDataFrame(made, "lang string, source string, text string").repartition(4), 12)
     assert {tuple(r) for r in got.collect()} == divergences([(a or "", s, t) for a, s, t in made], 12)
