@@ -45,15 +45,21 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _endings(size: Column, last: Column) -> Column:
-    """One of 64 bits for words of this length that end with this character."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(size, last), F.lit(64)).cast("int"))
+def _bit(number: Column) -> Column:
+    """One of 64 bits."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
+
+
+def _ending(size: Column, last: Column) -> Column:
+    """The bit for words of this length that end with this character."""
+    return _bit(F.xxhash64(size, last))
 
 
 def _edges(texts: DataFrame) -> DataFrame:
     """The tries as one row per node with at least two words below it: `level`,
     `node` (its path) and `edges`, each with its `symbol`, the number of words
-    below, one of those words, and which endings they have as 64 bits.
+    below, one of those words, and, as 64 bits each, how these words end and
+    which characters they go on with.
 
     Half a word's nodes are enough, since no search starts before them."""
     size = F.length("text")
@@ -62,9 +68,10 @@ def _edges(texts: DataFrame) -> DataFrame:
     steps = texts.select("way", "text", F.explode(F.sequence(first.cast("int"), F.least(size, F.lit(DEPTH)).cast("int"))).alias("level"))
     edges = steps.select("level", F.concat("way", F.expr("substring(text, 1, level)")).alias("node"), symbol.alias("symbol"), "text").groupBy(
         "level", "node", "symbol").agg(F.count("*").alias("words"), F.min("text").alias("word"),
-                                       F.bit_or(_endings(F.length("text"), F.right("text", F.lit(1)))).alias("endings"))
+                                       F.bit_or(_ending(F.length("text"), F.right("text", F.lit(1)))).alias("endings"),
+                                       F.bit_or(_bit(F.ascii(F.expr("substring(text, level + 2, 1)")))).alias("nexts"))
     return edges.groupBy("level", "node").agg(
-        F.collect_list(F.struct("symbol", "words", "word", "endings")).alias("edges"), F.sum("words").alias("below")).filter("below > 1").drop("below")
+        F.collect_list(F.struct("symbol", "words", "word", "endings", "nexts")).alias("edges"), F.sum("words").alias("below")).filter("below > 1").drop("below")
 
 
 def _step(states: DataFrame, edges: DataFrame) -> DataFrame:
@@ -78,8 +85,11 @@ def _step(states: DataFrame, edges: DataFrame) -> DataFrame:
     def move(forward: int, edits: int, length: Column, allowed: Column) -> Column:
         place = F.col("place") + forward
         last = F.when(place < size, F.right("text", F.lit(1))).otherwise(symbol)
-        ends = F.lit(True) if edits == 0 else F.col("e.endings").bitwiseAND(_endings(length, last)) != 0
-        return F.struct(place.alias("place"), F.lit(edits).alias("edits"), length.cast("int").alias("size"), (allowed & ends).alias("allowed"))
+        if edits:  # the rest of the word is known, so most edges that lack it can be told at once
+            follows = F.expr(f"substring(text, place + {forward + 1}, 1)")
+            allowed = allowed & (F.col("e.nexts").bitwiseAND(_bit(F.ascii(follows))) != 0) & (
+                F.col("e.endings").bitwiseAND(_ending(length, last)) != 0)
+        return F.struct(place.alias("place"), F.lit(edits).alias("edits"), length.cast("int").alias("size"), allowed.alias("allowed"))
     fresh = F.col("edits") == 0
     moves = F.array(move(1, 0, F.lit(0), fresh & (symbol == here)),
                     move(1, 1, F.when(fresh, size).otherwise(F.col("size")), F.when(fresh, (here != "") & (symbol > here)).otherwise(symbol == here)),
