@@ -6,7 +6,7 @@ import datetime as dt
 from tablekeep.plans.audits import file_load_summary, listing_change_log, quarantine_report
 from tablekeep.schemas import TABLES
 
-from conftest import rows
+from comparing import rows
 
 
 def _t(day, hour=0):

@@ -13,7 +13,7 @@ from tablekeep.sources.state import load_state, save_state
 from tablekeep.sources.tables import (VersionedTable, append_with_quarantine, read_loads,
                                       table_append)
 
-from conftest import rows
+from comparing import rows
 
 
 def test_versioned_replace_keeps_old_version(spark, sf001, out_dir):

@@ -12,7 +12,7 @@ from tablekeep.operators.rules import exclude_prefixes, exclude_values, reject_r
 from tablekeep.plans.ledger import completion_summary
 from tablekeep.sources.exports import shard_of
 
-from conftest import rows
+from comparing import rows
 
 
 def test_dedup_smallest_non_blank(spark):

@@ -7,7 +7,7 @@ from tablekeep.plans.common import intake
 from tablekeep.plans.intake import entry_dedup_by_key
 from tablekeep.streaming import jobs
 
-from conftest import rows
+from comparing import rows
 
 
 def test_incremental_load_across_restarts(spark, sf001, out_dir):

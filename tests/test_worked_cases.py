@@ -14,7 +14,7 @@ from tablekeep.schemas import TABLES
 from tablekeep.sources.exports import parquet_export
 from tablekeep.sources.tables import delete_range
 
-from conftest import rows
+from comparing import rows
 
 
 def at(day, hour=0):
