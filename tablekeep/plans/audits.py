@@ -7,6 +7,8 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tablekeep.operators.numbering import ordered_positions, previous_row
 from tablekeep.operators.rules import reject_reason
 from tablekeep.plans.common import PARSED_TIME_SQL, checkpoints, intake, source_files
 from tablekeep.plans.exports import time_reason
+from tablekeep.sources.tables import read_table
 
 
 # --- quarantine -----------------------------------------------------------
@@ -138,3 +141,47 @@ SELECT coalesce(s.file_id, f.file_id) AS file_id, s.path, s.file_id IS NOT NULL
   coalesce(f.rows, 0)::BIGINT AS rows, coalesce(f.lines, 0)::BIGINT AS lines,
   f.first_loaded, f.last_loaded, coalesce(f.bad_times, 0)::BIGINT AS bad_times
 FROM source_files s FULL OUTER JOIN f ON s.file_id = f.file_id"""
+
+
+# Which column of a table must name a row of which other table.
+REFERENCES = {
+    "lineitem": {"l_orderkey": "orders.o_orderkey", "l_partkey": "part.p_partkey", "l_suppkey": "supplier.s_suppkey"},
+    "orders": {"o_custkey": "customer.c_custkey"},
+    "customer": {"c_nationkey": "nation.n_nationkey"},
+    "supplier": {"s_nationkey": "nation.n_nationkey"},
+    "nation": {"n_regionkey": "region.r_regionkey"},
+    "intake_rows": {"file_id": "source_files.file_id"},
+    "checkpoints": {"partition_key": "workspaces.group_code"},
+    "export_batches": {"partition_key": "workspaces.group_code"},
+}
+
+def reference_integrity_audit(spark: SparkSession, root: str, references: dict[str, dict[str, str]] = REFERENCES) -> DataFrame:
+    """Per reference between tables: rows, rows without a value, and rows and
+    different values whose target is missing.
+
+    All references are checked in one aggregation: referring and target values
+    meet under the reference's name, and equal ones are counted before the
+    shuffle. Each referring table is read once."""
+    def tagged(table: str, columns: dict[str, str], uses: int) -> DataFrame:
+        """Rows (reference, value, uses, found) from columns that belong to references."""
+        pairs = [F.struct(F.lit(name).alias("reference"), F.col(column).cast("string").alias("value")) for name, column in columns.items()]
+        return read_table(spark, root, table).select(F.inline(F.array(*pairs))).select(
+            "reference", "value", F.lit(uses).cast("long").alias("uses"), F.lit(not uses).alias("found"))
+    names = {f"{table}.{column}": target for table, columns in references.items() for column, target in columns.items()}
+    parts = [tagged(table, {f"{table}.{column}": column for column in columns}, 1) for table, columns in references.items()]
+    for target in sorted(set(names.values())):
+        table, column = target.split(".")
+        parts.append(tagged(table, {name: column for name, to in names.items() if to == target}, 0).filter("value is not null"))
+    values = reduce(DataFrame.union, parts).groupBy("reference", "value").agg(F.sum("uses").alias("uses"), F.max("found").alias("found"))
+    missing = F.col("value").isNotNull() & ~F.col("found")
+    counts = values.groupBy("reference").agg(
+        F.sum("uses").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("uses"))).alias("null_rows"),
+        F.sum(F.when(missing, F.col("uses"))).alias("orphan_rows"), F.count_if(missing).alias("orphan_values"))
+    return spark.createDataFrame([(name,) for name in names], "reference string").join(counts, "reference", "left").fillna(0)
+
+
+REFERENCE_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}.{column}' AS reference, count(*) AS rows, count(*) - count({column}) AS null_rows,
+  count({column}) FILTER ({column} NOT IN (SELECT {target.split(".")[1]} FROM {target.split(".")[0]} WHERE {target.split(".")[1]} IS NOT NULL)) AS orphan_rows,
+  count(DISTINCT {column}) FILTER ({column} NOT IN (SELECT {target.split(".")[1]} FROM {target.split(".")[0]} WHERE {target.split(".")[1]} IS NOT NULL)) AS orphan_values
+FROM {table}""" for table, columns in REFERENCES.items() for column, target in columns.items())

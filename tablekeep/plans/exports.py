@@ -97,17 +97,16 @@ SHARDED_LISTING_EXPORT_SQL = """SELECT file_id, path, row_number() OVER (ORDER B
   ((row_number() OVER (ORDER BY file_id) - 1) // 1000 + 1)::BIGINT AS shard FROM source_files"""
 
 
-def events_by_type_export(spark: SparkSession, root: str, max_rows_per_file: int = 1_000_000,
-                          out: str | None = None) -> DataFrame:
+def event_type_export(spark: SparkSession, root: str, max_rows_per_file: int = 1_000_000,
+                      out: str | None = None) -> DataFrame:
     """Events written to one folder per event type, no file over
-    max_rows_per_file rows; read back with the type from the folder."""
-    out = out or run_folder(spark, "events_by_type")
-    events = spark.read.parquet(f"{root}/events.parquet")
-    export_partitioned(events, ["event_type"], out, max_rows_per_file)
-    return spark.read.schema(events.schema).parquet(out).select(*events.columns)
+    max_rows_per_file rows, and read back. Exporting to the same folder again
+    replaces what was there."""
+    return export_partitioned(spark.read.parquet(f"{root}/events.parquet"), "event_type",
+                              out or run_folder(spark, "event_type_export"), max_rows_per_file)
 
 
-EVENTS_BY_TYPE_EXPORT_SQL = "SELECT * FROM events"
+EVENT_TYPE_EXPORT_SQL = "SELECT * FROM events"
 
 
 def checkpoint_state_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tablekeep.operators.keys import group_nonempty, with_key
 from tablekeep.operators.latest import latest_batch_files, latest_by, latest_checkpoints
@@ -14,6 +14,8 @@ from tablekeep.operators.profile import export_totals, pending_work
 from tablekeep.operators.progress import running_progress, stall_streak
 from tablekeep.plans.common import (KEYED_INTAKE_SQL, LATEST_CHECKPOINT_SQL, checkpoints,
                                     export_batches, intake, job_runs, source_files, workspaces)
+from tablekeep.session import ensure_checkpoint_dir, run_folder
+from tablekeep.sources.tables import VersionedTable
 
 CHECKPOINT_COLUMNS = ["partition_key", "last_batch", "rows_seen", "rows_written",
                       "rows_rejected", "updated_at", "status", "run_id"]
@@ -328,7 +330,10 @@ SELECT job, run_no, started_at, (pos - last_reset)::BIGINT AS runs_without_progr
 
 PROGRESS_STATE = StructType([StructField("job", StringType()), StructField("runs", LongType()),
                              StructField("last_run_no", LongType()),
-                             StructField("runs_without_progress", LongType())])
+                             StructField("runs_without_progress", LongType()),
+                             StructField("last_run", StructType([StructField(c, t) for c, t in (
+                                 ("run_no", LongType()), ("started_at", TimestampNTZType()), ("final_metric", LongType()),
+                                 ("initial_metric", LongType()), ("outcome", StringType()))]))])
 
 
 def job_progress_tracking(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
@@ -337,14 +342,13 @@ def job_progress_tracking(spark: SparkSession, root: str, state_path: str | None
     a new folder in the work folder): only runs after the saved ones are
     counted, and a counter goes on from its saved value until a run makes
     progress."""
-    from tablekeep.session import run_folder
-    from tablekeep.sources.tables import VersionedTable
     state = VersionedTable(spark, state_path or run_folder(spark, "job_progress"), PROGRESS_STATE)
     saved = state.read().select("job", *[F.col(c).alias(f"saved_{c}") for c in PROGRESS_STATE.fieldNames()[1:]])
+    last_run = F.struct(*PROGRESS_STATE["last_run"].dataType.fieldNames())
     new = job_runs(spark, root).distinct().join(saved, "job", "left").filter(
-        F.col("saved_last_run_no").isNull() | (F.col("run_no") > F.col("saved_last_run_no")))
+        F.col("saved_last_run").isNull() | (last_run > F.col("saved_last_run")))
     counted = _stall_streaks(new.select(*job_runs(spark, root).columns)).groupBy("job").agg(
-        F.count(F.lit(1)).alias("runs"), F.max("run_no").alias("last_run_no"),
+        F.count(F.lit(1)).alias("runs"), F.max("run_no").alias("last_run_no"), F.max(last_run).alias("last_run"),
         F.max_by("runs_without_progress", "_pos").alias("streak"))
     before = lambda c: F.coalesce(F.col(f"saved_{c}"), F.lit(0))
     unbroken = F.coalesce(F.col("streak") == F.col("runs"), F.lit(True))
@@ -352,8 +356,8 @@ def job_progress_tracking(spark: SparkSession, root: str, state_path: str | None
         "job", (before("runs") + F.coalesce("runs", F.lit(0))).alias("runs"),
         F.coalesce("last_run_no", "saved_last_run_no").alias("last_run_no"),
         (F.coalesce("streak", F.lit(0)) + F.when(unbroken, before("runs_without_progress")).otherwise(0))
-        .alias("runs_without_progress")))
-    return state.read()
+        .alias("runs_without_progress"), F.coalesce("last_run", "saved_last_run").alias("last_run")))
+    return state.read().drop("last_run")
 
 
 JOB_PROGRESS_TRACKING_SQL = f"""WITH s AS ({RUN_STALL_STREAK_SQL.replace(
@@ -361,3 +365,66 @@ JOB_PROGRESS_TRACKING_SQL = f"""WITH s AS ({RUN_STALL_STREAK_SQL.replace(
     'SELECT job, run_no, pos, (pos - last_reset)::BIGINT AS runs_without_progress FROM r')})
 SELECT job, count(*)::BIGINT AS runs, max(run_no) AS last_run_no,
   arg_max(runs_without_progress, pos)::BIGINT AS runs_without_progress FROM s GROUP BY job"""
+
+
+STALL_STATE = StructType([StructField("job", StringType()), StructField("stall", LongType()), StructField("last_day", DateType())])
+
+
+def stalled_jobs_by_day(runs: DataFrame, saved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per day with a run: `runs`, `jobs_known`, `jobs_stalled` and
+    `longest_stall` at its end; and every job's counter after the last run, as
+    in STALL_STATE. `runs` are later than the days that `saved` covers.
+
+    A counter holds from one day with runs of its job to the next, so jobs are
+    counted where such an interval begins and ends. Only the counts per day and
+    counter value are spread over the calendar, never a row per job and day."""
+    stalled = F.coalesce(F.col("final_metric"), F.lit(0)) <= F.col("initial_metric")
+    order = [F.col("started_at"), F.col("run_no"), F.coalesce(F.col("final_metric"), F.lit(0)), F.col("initial_metric")]
+    after = stall_streak(runs.distinct().withColumn("run_date", F.to_date("started_at")), ["job"], order, stalled, "stall")
+    ends = after.groupBy("job", "run_date").agg(F.count("*").alias("runs"), F.max("_pos").alias("pos"), F.max_by("stall", "_pos").alias("stall"))
+    before = saved.select("job", F.col("stall").alias("before"))
+    # Without progress in these runs, the counter goes on from the saved one.
+    ends = ends.join(before, "job", "left").withColumn(
+        "stall", F.col("stall") + F.when(F.col("stall") == F.col("pos"), F.coalesce("before", F.lit(0))).otherwise(0)).withColumn(
+        "new", F.col("before").isNull() & (F.col("pos") == F.col("runs"))).checkpoint()
+    known = ends.select("job", "run_date", "stall").union(saved.select("job", "last_day", "stall"))
+    intervals = known.withColumn("until", F.lead("run_date").over(Window.partitionBy("job").orderBy("run_date")))
+    steps = intervals.filter("stall > 0").select("stall", F.explode(F.array(
+        F.struct(F.col("run_date").alias("day"), F.lit(1).alias("jobs")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("jobs")))).alias("step"))
+    steps = steps.filter("step.day is not null").groupBy("stall", "step.day").agg(F.sum("step.jobs").alias("jobs"))
+    same = Window.partitionBy("stall").orderBy("day")
+    spans = steps.select("stall", "day", F.sum("jobs").over(same).alias("jobs"), F.lead("day").over(same).alias("until")).filter("jobs > 0")
+    days = ends.groupBy("run_date").agg(F.sum("runs").alias("runs"), F.count_if("new").alias("new"))
+    last = days.agg(F.max("run_date").alias("last"))
+    daily = spans.join(F.broadcast(last)).select("stall", "jobs", F.explode(F.expr(
+        "sequence(day, greatest(day, coalesce(date_sub(until, 1), last)))")).alias("run_date")).groupBy("run_date").agg(
+        F.sum("jobs").alias("jobs_stalled"), F.max("stall").alias("longest_stall"))
+    earlier = F.broadcast(saved.agg(F.count("*").alias("earlier")))
+    report = days.join(earlier).join(daily, "run_date", "left").select(
+        "run_date", "runs", (F.col("earlier") + F.sum("new").over(Window.orderBy("run_date"))).alias("jobs_known"),
+        F.coalesce("jobs_stalled", F.lit(0)).alias("jobs_stalled"), F.coalesce("longest_stall", F.lit(0)).alias("longest_stall"))
+    return report, known.groupBy("job").agg(F.max_by("stall", "run_date").alias("stall"), F.max("run_date").alias("last_day"))
+
+
+def daily_stalled_jobs(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
+    """After each day, how many scheduled jobs are stalled: their latest runs
+    made no progress. Every job's counter is saved under `state_path`; a later
+    call goes on from there and reports the days since."""
+    ensure_checkpoint_dir(spark)
+    state = VersionedTable(spark, state_path or run_folder(spark, "daily_stalled_jobs"), STALL_STATE)
+    saved = state.read()
+    done = saved.agg(F.max("last_day")).first()[0]
+    runs = job_runs(spark, root)
+    report, counters = stalled_jobs_by_day(runs if done is None else runs.filter(F.to_date("started_at") > F.lit(done)), saved)
+    state.replace(counters)
+    return report
+
+
+DAILY_STALLED_JOBS_SQL = """WITH d AS (SELECT DISTINCT * FROM job_runs),
+o AS (SELECT *, started_at::DATE AS day, coalesce(final_metric, 0) <= initial_metric AS stalled,
+  row_number() OVER (PARTITION BY job ORDER BY started_at, run_no, coalesce(final_metric, 0), initial_metric) AS pos FROM d),
+r AS (SELECT *, pos - coalesce(max(CASE WHEN NOT stalled THEN pos END) OVER (PARTITION BY job ORDER BY pos), 0) AS stall FROM o),
+days AS (SELECT day, count(*) AS runs FROM o GROUP BY day),
+ends AS (SELECT days.day, job, arg_max(stall, pos) AS stall FROM days JOIN r ON r.day <= days.day GROUP BY days.day, job)
+SELECT day AS run_date, any_value(runs) AS runs, count(*) AS jobs_known, count(*) FILTER (stall > 0) AS jobs_stalled,
+  max(stall)::BIGINT AS longest_stall FROM ends JOIN days USING (day) GROUP BY day"""

@@ -1,7 +1,7 @@
 """Declared schemas of the staged tables. Readers use them instead of
 inferring, so a drifted file fails loudly rather than changing types."""
 
-from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 
@@ -22,6 +22,9 @@ INTAKE_ROWS = _s(("file_id", LongType()), ("line_no", LongType()),
                  ("display_name", StringType()), ("notes", StringType()),
                  ("loaded_at", StringType()))
 
+EVENTS = _s(("event_id", LongType()), ("ts", TimestampNTZType()), ("user_id", LongType()), ("event_type", StringType()),
+            ("value", DoubleType()), ("props", StringType()))
+
 FILE_REQUESTS = _s(("request_id", LongType()), ("query", StringType()),
                    ("requested_at", TimestampNTZType()))
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekeep.sources.tables import VersionedTable
+
 
 def parquet_export(df: DataFrame, cols: Sequence[str], path: str,
                    compression: str = "snappy") -> None:
@@ -41,16 +43,25 @@ def export_sharded(df: DataFrame, shard_col: str, path: str, attempt: str | None
      .partitionBy(*parts).parquet(path))
 
 
-def export_partitioned(df: DataFrame, by: Sequence[str], path: str, max_rows_per_file: int,
-                       attempt: str | None = None, compression: str = "snappy") -> None:
-    """One folder per value of ``by``, no file over max_rows_per_file rows.
+def folder_name(value: Column) -> Column:
+    """A name for a value's folder: readable, and different for every value,
+    whatever its characters, case or length. Null has a folder of its own."""
+    readable = F.substring(F.regexp_replace(value, "[^A-Za-z0-9_-]", "_"), 1, 40)
+    return F.coalesce(F.concat(readable, F.lit("-"), F.md5(value)), F.lit("null"))
+
+
+def export_partitioned(df: DataFrame, by: str, path: str, max_rows_per_file: int) -> DataFrame:
+    """One folder per value of ``by``, no file over max_rows_per_file rows; read back.
 
+    The column itself stays in the files, so every value comes back as it was.
+    An export to the same path replaces the one before, once it is complete.
     For columns with few values: every task writes a file for each value it
-    holds, so a hot value is written in parallel, and the cap bounds each file.
-    """
-    staged, parts = _with_attempt(df, by, attempt)
-    (staged.write.mode("append").option("maxRecordsPerFile", max_rows_per_file)
-     .option("compression", compression).partitionBy(*parts).parquet(path))
+    holds, so a hot value is written in parallel, and the cap bounds each file."""
+    folder = f"{by}_folder"
+    staged = df.withColumn(folder, folder_name(F.col(by).cast("string")))
+    table = VersionedTable(df.sparkSession, path, staged.schema, options={"maxRecordsPerFile": str(max_rows_per_file)})
+    table.replace(staged, partition_by=[folder])
+    return table.read().select(*df.columns)
 
 
 def export_inventory(spark: SparkSession, path: str, by: str, batch_col: str | None = None,

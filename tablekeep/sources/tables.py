@@ -5,6 +5,8 @@
   version is written to a new folder and made current afterwards by a small
   commit file, so readers never see a half-written table and the files being
   read are never overwritten.
+* TableSet: the same for several tables, whose new versions become current
+  together or not at all.
 * table_append / append_with_quarantine: loads into a table folder, one
   sub-folder per load committed by a small file, counted with an
   Observation (no extra pass). Nothing is overwritten or deleted.
@@ -107,6 +109,42 @@ class VersionedTable:
         return v
 
 
+class TableSet:
+    """Tables whose new versions become current together.
+
+    Every version of a table has a folder of its own. ``_commits/<n>`` is one
+    small file that names the folder of each table, so a replacement that stops
+    half-way leaves all tables as they were.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _current(self) -> tuple[int, dict[str, dict]]:
+        commits = [n for n in fs.list_names(self.spark, self.path + "/_commits") if n.isdigit()]
+        if not commits:
+            return 0, {}
+        return int(commits[-1]), json.loads(fs.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
+
+    def read(self, name: str) -> DataFrame:
+        """The current version of a table."""
+        meta = self._current()[1][name]
+        return self.spark.read.schema(StructType.fromJson(meta["schema"])).parquet(f"{self.path}/{meta['folder']}")
+
+    def replace(self, tables: dict[str, DataFrame]) -> int:
+        """Write a new version of each given table, then make them all current
+        with one commit. Other tables keep their version. A second writer's
+        commit of the same number is an error, and changes nothing."""
+        version, current = self._current()
+        written = {}
+        for name, df in tables.items():
+            folder = f"{name}-{version + 1:08d}-{uuid.uuid4().hex[:8]}"
+            df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+            written[name] = {"folder": folder, "schema": df.schema.jsonValue()}
+        fs.write_text(self.spark, f"{self.path}/_commits/{version + 1:08d}", json.dumps(current | written))
+        return version + 1
+
+
 def create_table(spark: SparkSession, path: str, schema: StructType) -> bool:
     """Create the table folder with its declared schema when absent. Returns
     True when it was created."""

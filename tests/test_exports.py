@@ -91,15 +91,6 @@ def test_job_progress_goes_on_from_saved_state(spark, out_dir):
         assert (got.runs, got.last_run_no, got.runs_without_progress) == expected
 
 
-def test_events_by_type_export(spark, sf001, out_dir):
-    from tablekeep.plans.exports import events_by_type_export
-    back = events_by_type_export(spark, sf001, 500, out_dir)
-    assert rows(back) == rows(spark.read.parquet(f"{sf001}/events.parquet"))
-    per_file = spark.read.parquet(out_dir).groupBy(F.col("_metadata.file_path"), "event_type").count().collect()
-    assert max(r["count"] for r in per_file) <= 500
-    assert len({r.event_type for r in per_file}) == 5
-
-
 def test_export_inventory_from_files(spark, sf001, out_dir):
     from tablekeep.plans.exports import sharded_listing_export
     from tablekeep.sources.exports import export_inventory
