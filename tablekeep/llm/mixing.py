@@ -47,9 +47,9 @@ def _digit(level: int) -> Column:
     return F.shiftright("h", 50 - 10 * level).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
-def hashed(docs: DataFrame) -> DataFrame:
-    """Adds `h`, the 60-bit hash that decides about a document."""
-    return docs.withColumn("h", F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**60 - 1)))
+def draw() -> Column:
+    """The 60-bit hash that decides about a document."""
+    return F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**60 - 1)).alias("h")
 
 
 def mix_plan(docs: DataFrame, share: float = 1.0, weights: tuple[float, ...] = WEIGHTS) -> tuple[DataFrame, DataFrame]:
@@ -59,8 +59,7 @@ def mix_plan(docs: DataFrame, share: float = 1.0, weights: tuple[float, ...] = W
     A source smaller than its target gives whole rounds of all its documents,
     and the rest by hash; a null source is a source of its own. Repeated rows
     are decided alike, and reruns agree."""
-    slim = written(hashed(docs).select("doc_id", "source", F.size(words_of(text_of())).cast("long").alias("size"), "h"),
-                   "mix-sizes")
+    slim = written(docs.select("doc_id", "source", F.size(words_of(text_of())).cast("long").alias("size"), draw()), "mix-sizes")
     sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(cycled_weights(sizes, weights), share)
     rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
@@ -108,6 +107,6 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with their own columns only."""
     _, plan = mix_plan(docs)
-    rows = hashed(docs).select(F.struct(*docs.columns).alias("row"), "source", "h")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", draw())
     return with_copies(rows, plan).filter("copies > 0").select(
         "row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

@@ -6,11 +6,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
+import tiktoken
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekeep.llm.bpe import encoder_of, vocabulary_file
+from tablekeep.llm.bpe import PATTERN, encoder_of, load_ranks, vocabulary_file
 from tablekeep.llm.common import documents
 
 ROW_TOKENS = 2048
@@ -21,6 +25,18 @@ PACKED = ("ids binary, n_tokens int, segment_ends array<int>, position_resets ar
           "doc_ids array<bigint>, piece_nos array<int>")
 
 
+@lru_cache(1)
+def _encoding(vocabulary: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("packed", pat_str=PATTERN, mergeable_ranks=load_ranks(SparkFiles.get(vocabulary)), special_tokens={})
+
+
+def _ids(text: str, vocabulary: str) -> np.ndarray:
+    try:
+        return _encoding(vocabulary).encode_to_numpy(text, disallowed_special=())
+    except ValueError:  # hundreds of thousands of spaces in a row overflow the library's pattern search
+        return np.frombuffer(encoder_of(vocabulary).encode(text), "<u4")
+
+
 class FreeSpace:
     """Counts rows by free space, in a segment tree that finds the smallest
     space of at least a given size."""
@@ -91,7 +107,7 @@ def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = ROW_TOKEN
     Each task packs its own documents, so nothing is shuffled; a null or
     repeated id is carried along like any other."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, waiting, tokens = encoder_of(vocabulary), [], 0
+        waiting, tokens = [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             rows = list(pack(waiting, capacity, padding))
@@ -103,7 +119,7 @@ def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = ROW_TOKEN
                                                  ["ids", "n_tokens", "segment_ends", "position_resets", "doc_ids", "piece_nos"])
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.frombuffer(encoder.encode(text.as_py()), "<u4").astype("<u2" if padding < 2**16 else "<u4")
+                ids = _ids(text.as_py() or "", vocabulary).astype("<u2" if padding < 2**16 else "<u4")
                 waiting += [(doc_id, i // capacity, ids[i:i + capacity]) for i in range(0, len(ids), capacity)]
                 tokens += len(ids)
                 if tokens >= TOKENS_AT_ONCE:

@@ -20,7 +20,6 @@ MASKS = {kind: f"[{kind.upper()}]" for kind in KINDS}
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-ADDRESS = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 DOTTED = re.compile(r"[0-9.]+")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -49,6 +48,22 @@ def _passes_mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _addresses(dotted: str) -> Iterator[tuple[int, int]]:
+    """Where network addresses lie in a run of digits and dots: four numbers at
+    a time from the left. Of four numbers with one over 255, none is looked at again."""
+    parts, i, start = dotted.split("."), 0, 0
+    while i + 3 < len(parts):
+        four = parts[i:i + 4]
+        if all(four):
+            end = start + sum(map(len, four)) + 3
+            if all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in four):
+                yield start, end
+            i, start = i + 4, end + 1
+        else:
+            start += len(parts[i]) + 1
+            i += 1
+
+
 def _lower(text: str) -> str:
     """The text in lower case, every character at its place."""
     lower = text.lower()
@@ -69,7 +84,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by kind as listed, then start.
 
     Per kind spans are the leftmost that do not overlap; a candidate that fails
-    its validation is passed over as a whole."""
+    its validation is passed over as a whole. Null and empty texts have none;
+    the time grows with the text, whatever it holds."""
     text = text or ""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     ends = dict.fromkeys([*KINDS, "dotted"], 0)  # up to where each kind has looked
@@ -85,8 +101,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if at >= ends["dotted"]:
                 run = DOTTED.match(text, at)
                 ends["dotted"] = run.end()
-                for m in ADDRESS.finditer(text, at, run.end()):
-                    take("ip", *m.span(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+                for span in _addresses(run[0]):
+                    take("ip", at + span[0], at + span[1])
             if at >= ends["card"]:
                 m = DIGITS.match(text, at)
                 digits = m[0].replace(" ", "").replace("-", "") if m.end() - at >= 16 else ""

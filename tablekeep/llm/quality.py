@@ -67,10 +67,11 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def _stop_words(words: Column, lang: Column) -> Column:
-    """Stop words of the text's language, or of all listed ones where it is unknown."""
-    count = lambda listed: F.size(F.filter(words, lambda w: w.isin(listed)))
-    every = count(sorted({w for ws in STOP_WORDS.values() for w in ws}))
-    return reduce(lambda rest, code: F.when(lang == code, count(STOP_WORDS[code])).otherwise(rest), STOP_WORDS, every)
+    """Stop words of the text's language in small letters, capitalised or in
+    capitals; null where the language has no list, so that no rule applies."""
+    forms = lambda listed: sorted({f for w in listed for f in (w, w.capitalize(), w.upper())})
+    count = lambda listed: F.size(F.filter(words, lambda w: w.isin(forms(listed))))
+    return reduce(lambda rest, code: F.when(lang == code, count(STOP_WORDS[code])).otherwise(rest), STOP_WORDS, F.lit(None).cast("int"))
 
 
 def measured(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -113,7 +114,10 @@ def failed_rule(thresholds: list[Threshold] = THRESHOLDS) -> Column:
 
 def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang",
                      thresholds: list[Threshold] = THRESHOLDS) -> DataFrame:
-    """Adds `m` (counts), `base_failed`, `failed_rule` and `kept` to every row."""
+    """Adds `m` (counts), `base_failed`, `failed_rule` and `kept` to every row.
+
+    Null texts count as empty and fail. The stop-word rule leaves out texts in
+    languages without a list, or in none. Repeated rows are judged alike."""
     return (measured(docs, text, lang).withColumn("base_failed", base_failed())
             .withColumn("failed_rule", failed_rule(thresholds))
             .withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull()))

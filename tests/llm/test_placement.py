@@ -46,6 +46,11 @@ def test_mix_comes_near_its_targets(spark, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_mixed_documents_keep_their_values(docs):
+    given = {tuple(r) for r in docs.collect()}
+    assert {tuple(r) for r in mixing.mixed_documents(docs).collect()} <= given
+
+
 def test_pipeline_runs_through(spark, docs, out_dir):
     docs.write.parquet(out_dir + "/documents.parquet")
     got = run(spark, out_dir)

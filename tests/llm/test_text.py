@@ -1,7 +1,9 @@
 """Quality rules, personal data, BPE, packing and page text."""
 
 import os
+import random
 import re
+import time
 
 import numpy as np
 import tiktoken
@@ -28,6 +30,14 @@ def test_passing_documents_keep_their_columns(docs, no_docs):
     assert quality.passing_documents(no_docs).count() == 0
 
 
+def test_clean_texts_in_other_languages_and_capitals_pass(spark):
+    english = "the river and the stone in a garden of paper is that lamp {} "
+    texts = [("ru", "".join(f"река и камень в саду номер {i} " for i in range(12))), (None, "".join(f"ποτάμι και πέτρα {i} κήπος " for i in range(20))),
+             ("en", "".join(english.format(i) for i in range(9)).upper()), ("en", "".join(f"qwe rty uio pas {i} " for i in range(20)))]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    assert {r.doc_id: r.failed_rule for r in quality.quality_verdicts(docs).collect()} == {0: None, 1: None, 2: None, 3: "stop_words"}
+
+
 def test_private_data_is_found_and_masked(docs):
     # values made up for the test
     text = "Mail a.b@c.example.org, x@y; call +1 (499) 555-0100 or 4111 1111 1111 1111 (not 4111111111111112) at 10.0.0.7, 10.0.0.256."
@@ -48,6 +58,14 @@ def test_account_numbers_and_secrets_in_common_forms():
         assert private_data.masked(text).endswith(want)
 
 
+def test_private_data_in_very_long_runs():
+    # values made up for the test
+    assert private_data.find_spans("1.1.1." + "0" * 5000) == [("ip", 0, 5006)]
+    assert private_data.find_spans("0" * 200_000 + "1.2.3") == []
+    found = private_data.find_spans("1..2.3.4.5.6.7.8.300 1.1.1.999.1.2.3.4")
+    assert found == [("ip", 3, 10), ("ip", 31, 38)]
+
+
 def test_private_data_digests(docs, no_docs):
     got = private_data.span_digests(docs).collect()
     assert len(got) == docs.count() and sum(r.n_email for r in got) == 2 == sum(r.n_card for r in got)
@@ -85,8 +103,30 @@ def test_packing_is_lossless_and_full(spark, docs, texts):
         assert "".join(encoder.decode(whole)) == text
 
 
+def test_long_gaps_are_encoded_too(spark):
+    docs = spark.createDataFrame([(1, "a" + "\n" * 1_000_000 + "b"), (2, None)], "doc_id long, text string")
+    rows = packing.packed_documents(docs, bpe.vocabulary_file(spark), 4096).collect()
+    ids = {p: np.frombuffer(r.ids, "<u2")[:r.n_tokens] for r in rows for p in r.piece_nos}
+    encoder = bpe.Encoder(bpe.load_ranks(VOCABULARY))
+    assert "".join(encoder.decode(np.concatenate([ids[p] for p in sorted(ids)]).astype("<u4").tobytes())) == "a" + "\n" * 1_000_000 + "b"
+
+
 def test_best_fit():
     assert packing.best_fit([4, 3, 3, 2, 6], 6) == [[4], [0, 3], [1, 2]]
+    chance = random.Random(4)
+    lengths = [chance.randint(1, 50) for _ in range(800)]
+    free, rows = [], []
+    for piece in sorted(range(len(lengths)), key=lambda i: -lengths[i]):  # the fullest row with room, found by looking at all
+        fits = [(space, i) for i, space in enumerate(free) if space >= lengths[piece]]
+        if not fits:
+            free.append(50)
+            rows.append([])
+        row = min(fits)[1] if fits else len(free) - 1
+        free[row] -= lengths[piece]
+        rows[row].append(piece)
+    got = packing.best_fit(lengths, 50)
+    weights = lambda packed: sorted(sum(lengths[i] for i in row) for row in packed)
+    assert weights(got) == weights(rows) and sorted(i for row in got for i in row) == list(range(800))
 
 
 PAGE = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><header>Site</header><nav><a href=x>Menu</a></nav>"
@@ -130,3 +170,26 @@ def test_page_text_compares_whole_names():
             "<div id=comments><article class=reply>Me too</article></div><div class='site-footer'>Us</div><div class='ad-2'>Ad</div></body>")
     assert page_text.article_text(page, []) == "Title\nText"
     assert page_text.article_text("<main class=search><article class='related'>Text</article></main>", []) == "Text"
+
+
+def test_page_text_keeps_pages_in_forms_and_shared_headlines(spark):
+    page = "<body><form id=aspnetForm><div class=menu>Menu</div><article><h1>Title</h1><p>Text</article><label>Name</label><button>Go</button></form></body>"
+    assert page_text.article_text(page, []) == "Title\nText"
+    assert page_text.article_text("<form><p>One<p>Two<p>Three</form><form><p>Subscribe</p><input></form>", []) == "One\nTwo\nThree"
+    pages = [("daily", f"<html><body><div class=top>Our site</div><div><h1>Daily notes</h1><p>What happened on day {i}</p></div></body></html>") for i in range(5)]
+    assert page_texts(spark, pages) == [f"Daily notes\nWhat happened on day {i}" for i in range(5)]
+
+
+def test_page_text_of_broken_and_deep_markup():
+    start = time.process_time()
+    assert page_text.article_text("<p>Text</p>" + "<a " * 350_000, []).startswith("Text\n<a <a")
+    for deep in ("<div>", "<div class=ad>", "<b>", "<form>", "<p><b><i>"):
+        assert page_text.article_text("<main>" + deep * 50_000 + "Text" + "</u></div>" * 50_000, []) is not None
+        assert page_text.page_tokens(deep * 50_000 + "Text")
+    assert time.process_time() - start < 30
+
+
+def test_empty_tables(spark, no_docs):
+    vocabulary = bpe.vocabulary_file(spark)
+    assert packing.packed_documents(no_docs, vocabulary).count() == bpe.encode_documents(no_docs, vocabulary).count() == 0
+    assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
