@@ -45,21 +45,25 @@ def exposure_counts(df, text_col: str, by: list[str], rows_name: str = "rows"):
 
 # Personal data in free text, in the order in which it is looked for. Each kind
 # is sought in what the earlier ones left. Letters and digits are ASCII.
-def _alone(pattern: str) -> str:
-    """The pattern with no letter or digit directly before or after it."""
-    return f"(?<![A-Za-z0-9])(?:{pattern})(?![A-Za-z0-9])"
+def _alone(start: str, pattern: str) -> str:
+    """The pattern with no letter or digit directly before or after it. What it
+    starts with is tested first, which rules out most places at once."""
+    return f"(?={start})(?<![A-Za-z0-9])(?:{pattern})(?![A-Za-z0-9])"
 
 
 _UP_TO_255 = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 PRIVATE_PATTERNS = {
     "EMAIL": ADDRESS_PATTERN,
     "PHONE": r"\+[0-9](?:[ ().-]{0,2}[0-9]){7,14}",
-    "CARD": _alone("[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3,}"),  # and a valid check digit
-    "IP": _alone(rf"{_UP_TO_255}(?:\.{_UP_TO_255}){{3}}"),
-    "KEY": _alone("[0-9A-Fa-f]{32,}"),
+    "CARD": _alone("[0-9]{4}", "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3,}"),  # and a valid check digit
+    "IP": _alone("[0-9]", rf"{_UP_TO_255}(?:\.{_UP_TO_255}){{3}}"),
+    "KEY": _alone("[0-9A-Fa-f]{12}", "[0-9A-Fa-f]{32,}"),
 }
 
 
+_SIGNS = {"EMAIL": "@", "PHONE": "+"}  # without which a text holds none of the kind
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """use(value), with the value worked out once however often it is used."""
     return F.transform(F.array(value), use)[0]
@@ -96,8 +100,10 @@ def _checked_cards(run: Column) -> Column:
 
 
 def find_private(kind: str, c: Column) -> Column:
-    """The matches of one kind in a text, in order; null for null."""
+    """The matches of one kind in a text, in order; null or empty where there are none."""
     found = F.regexp_extract_all(c, F.lit(PRIVATE_PATTERNS[kind]), F.lit(0))
+    if kind in _SIGNS:
+        return F.when(F.contains(c, F.lit(_SIGNS[kind])), found)
     return F.flatten(F.transform(found, lambda run: _checked_cards(run)["found"])) if kind == "CARD" else found
 
 
@@ -105,7 +111,8 @@ def mask_one_kind(kind: str, c: Column) -> Column:
     """The text with every match of one kind replaced by the kind in brackets."""
     pattern = PRIVATE_PATTERNS[kind]
     if kind != "CARD":
-        return F.regexp_replace(c, pattern, f"[{kind}]")
+        masked = F.regexp_replace(c, pattern, f"[{kind}]")
+        return F.when(F.contains(c, F.lit(_SIGNS[kind])), masked).otherwise(c) if kind in _SIGNS else masked
     runs = F.transform(F.regexp_extract_all(c, F.lit(pattern), F.lit(0)), lambda run: _checked_cards(run)["text"])
     return F.when(c.rlike(pattern), F.array_join(F.flatten(F.zip_with(F.split(c, pattern, -1), runs, lambda before, run: F.array(before, run))), "")).otherwise(c)
 
