@@ -31,7 +31,7 @@ from tablekeep.llm.common import documents
 # Contractions, words, numbers and punctuation with their leading space, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-REMEMBERED = 500_000  # words and chunks per Python worker, twice at most
+REMEMBERED = 200_000  # words and chunks per Python worker, twice at most
 LONG_GAP = re.compile(r"\s ").search
 
 

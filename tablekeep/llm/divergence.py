@@ -155,7 +155,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top_terms: int = 50
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts = written(_chunk_counts(docs, least_docs), "chunk-counts")
     kept = written(_kept_terms(counts, least_docs), "kept-terms")
-    uses = _listed(counts.select("lang", "chunk", "sources", "ns"), kept).join(kept, ["lang", "chunk"]).select(
+    uses = _listed(counts.select("lang", "chunk", "sources", "ns"), kept).join(kept.hint("shuffle_hash"), ["lang", "chunk"]).select(
         "lang", "term", "times", F.explode(F.arrays_zip("sources", "ns")).alias("use"))
     used = written(uses.groupBy("lang", F.col("use.sources").alias("source"), "term").agg(
         F.sum(F.col("use.ns") * F.col("times")).alias("n")), "term-counts")

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 MIXED = np.uint64(0xD6E8FEB86659FD93)
 
