@@ -31,7 +31,8 @@ from tablekeep.llm.common import documents
 # Contractions, words, numbers and punctuation with their leading space, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-REMEMBERED = 200_000  # words and chunks per Python worker, twice at most
+REMEMBERED = 500_000  # words and chunks per Python worker, twice at most: up to 350 MB
+REMEMBERED_BESIDE_OTHERS = 200_000  # where workers also serve other stages: half the memory, a quarter more time
 LONG_GAP = re.compile(r"\s ").search
 
 
@@ -124,15 +125,15 @@ class Remembered(dict):
     """Values by key, computed as keys occur. When it is full, the values used
     since it last was stay at hand, and so do those of long keys never."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], most: int):
         super().__init__()
-        self.compute, self.older = compute, {}
+        self.compute, self.most, self.older = compute, most, {}
 
     def __missing__(self, key: str) -> bytes:
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.older = dict(self)
             self.clear()
         if len(key) <= 64:
@@ -143,11 +144,11 @@ class Remembered(dict):
 class Encoder:
     """Texts to packed ids (little-endian unsigned 32-bit) and back."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(PATTERN).findall
-        self.word = Remembered(self._word)
-        self.after_space = Remembered(lambda chunk: self.piecewise(" " + chunk))
+        self.word = Remembered(self._word, remembered)
+        self.after_space = Remembered(lambda chunk: self.piecewise(" " + chunk), remembered)
         by_id = [self.transducer.tokens.get(i, b"") for i in range(max(ranks.values()) + 1)]
         self.lengths = np.array([len(t) for t in by_id], np.int64)
         self.starts, self.bytes = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join(by_id), np.uint8)
@@ -185,9 +186,9 @@ class Encoder:
 
 
 @lru_cache(1)
-def encoder_of(file_name: str) -> Encoder:
+def encoder_of(file_name: str, remembered: int = REMEMBERED) -> Encoder:
     """The encoder of a vocabulary that was sent to the executors; one per Python worker."""
-    return Encoder(load_ranks(SparkFiles.get(file_name)))
+    return Encoder(load_ranks(SparkFiles.get(file_name)), remembered)
 
 
 def vocabulary_file(spark: SparkSession, folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -196,12 +197,13 @@ def vocabulary_file(spark: SparkSession, folder: str | None = None, name: str =
     return name
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text",
+                     remembered: int = REMEMBERED_BESIDE_OTHERS) -> DataFrame:
     """One row per input row: id, `ids` (packed, see Encoder), `n_tokens` and
     `round_trip`, whether decoding gives the text back. Null and empty texts
     have no ids."""
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(vocabulary)
+        encoder = encoder_of(vocabulary, remembered)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
