@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.functions.text import WHITE_SPACE
+from tablekeep.functions.text import WHITE_SPACE, is_blank
 from tablekeep.functions.times import parse_utc_text
 from tablekeep.operators.numbering import ordered_positions, previous_row
 from tablekeep.operators.rules import reject_reason
@@ -185,3 +185,44 @@ REFERENCE_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(
   count({column}) FILTER ({column} NOT IN (SELECT {target.split(".")[1]} FROM {target.split(".")[0]} WHERE {target.split(".")[1]} IS NOT NULL)) AS orphan_rows,
   count(DISTINCT {column}) FILTER ({column} NOT IN (SELECT {target.split(".")[1]} FROM {target.split(".")[0]} WHERE {target.split(".")[1]} IS NOT NULL)) AS orphan_values
 FROM {table}""" for table, columns in REFERENCES.items() for column, target in columns.items())
+
+
+# --- profile ---------------------------------------------------------------
+
+PROFILED = ("customer", "supplier", "part", "orders", "lineitem", "events", "documents", "pages", "conversations", "intake_rows")
+
+
+def _comparable(column: str, kind: str) -> Column:
+    """A value as bytes that are equal exactly when the values are. Texts of 32
+    bytes and more are known by their SHA-256, so that no long text is shuffled."""
+    c = F.col(f"`{column}`")
+    if kind in ("double", "float"):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)  # there are two zeros
+    text = c.cast("string")
+    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+
+
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, blank texts, different values, and
+    rows with the most frequent value. Only counts are returned.
+
+    All columns of a table are counted in one pass: each row becomes one small
+    row per column, and equal values are added up before the shuffle, so a value
+    that fills most of a column costs little. Columns must not be nested."""
+    def values(name: str, df: DataFrame) -> DataFrame:
+        return df.select(F.inline(F.array(*[F.struct(
+            F.lit(column).alias("column_name"), _comparable(column, kind).alias("value"),
+            (F.col(f"`{column}`").isNotNull() & is_blank(f"`{column}`") if kind == "string" else F.lit(False)).alias("blank"))
+            for column, kind in df.dtypes]))).groupBy("column_name", "value", "blank").agg(F.count("*").alias("n")).withColumn("table_name", F.lit(name))
+    filled = F.col("value").isNotNull()
+    counts = reduce(DataFrame.union, [values(*table) for table in tables.items()]).groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(~filled, F.col("n"))).alias("nulls"), F.sum(F.when(F.col("blank"), F.col("n"))).alias("blanks"),
+        F.count("value").alias("distinct_values"), F.max(F.when(filled, F.col("n"))).alias("top_rows"))
+    every = [(name, column) for name, df in tables.items() for column in df.columns]
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(every, "table_name string, column_name string").join(counts, ["table_name", "column_name"], "left").fillna(0)
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps, blanks, different values and skew of every column of the main tables."""
+    return profile_columns({name: read_table(spark, root, name) for name in PROFILED})

@@ -1,7 +1,7 @@
 """Declared schemas of the staged tables. Readers use them instead of
 inferring, so a drifted file fails loudly rather than changing types."""
 
-from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 
@@ -25,6 +25,13 @@ INTAKE_ROWS = _s(("file_id", LongType()), ("line_no", LongType()),
 EVENTS = _s(("event_id", LongType()), ("ts", TimestampNTZType()), ("user_id", LongType()), ("event_type", StringType()),
             ("value", DoubleType()), ("props", StringType()))
 
+ORDERS = _s(("o_orderkey", LongType()), ("o_custkey", LongType()), ("o_orderstatus", StringType()), ("o_totalprice", DoubleType()),
+            ("o_orderdate", TimestampNTZType()), ("o_orderpriority", StringType()))
+
+LINEITEM = _s(("l_orderkey", LongType()), ("l_partkey", LongType()), ("l_suppkey", LongType()), ("l_linenumber", IntegerType()),
+              ("l_quantity", DoubleType()), ("l_extendedprice", DoubleType()), ("l_discount", DoubleType()), ("l_tax", DoubleType()),
+              ("l_returnflag", StringType()), ("l_linestatus", StringType()), ("l_shipdate", TimestampNTZType()))
+
 FILE_REQUESTS = _s(("request_id", LongType()), ("query", StringType()),
                    ("requested_at", TimestampNTZType()))
 

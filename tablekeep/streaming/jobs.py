@@ -20,13 +20,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tablekeep.functions.redact import redact_addresses
 from tablekeep.functions.text import clean_value
 from tablekeep.operators.keys import with_key
 from tablekeep.operators.latest import checkpoint_order
-from tablekeep.schemas import CHECKPOINTS, EVENTS, INTAKE_ROWS
+from tablekeep.schemas import CHECKPOINTS, EVENTS, INTAKE_ROWS, LINEITEM, ORDERS
 from tablekeep.sources import fs
 from tablekeep.sources.tables import VersionedTable
 
@@ -148,3 +148,29 @@ def event_volume(spark: SparkSession, inbox: str, sink: str, checkpoint: str) ->
 
 def read_event_volume(spark: SparkSession, sink: str) -> DataFrame:
     return KeyedSink(spark, sink, EVENT_VOLUME, keys=2).read()
+
+
+ORDER_TOTALS = StructType([StructField("order_key", LongType()), StructField("orders", LongType()), StructField("month_start", DateType()),
+                           StructField("lines", LongType()), StructField("revenue", DoubleType())])
+
+
+def order_revenue(spark: SparkSession, orders: str, lines: str, sink: str, checkpoint: str) -> None:
+    """Lines and revenue per order while orders and their lines arrive in two
+    inboxes, in any order. Both streams meet in one aggregation by order key
+    instead of a join: lines wait in their key's totals, however late the order comes."""
+    none = lambda kind: F.lit(None).cast(kind)
+    headers = _inbox(spark, orders, ORDERS).filter("o_orderkey is not null").select(
+        F.col("o_orderkey").alias("order_key"), F.lit(1).alias("is_order"), F.trunc("o_orderdate", "month").alias("month_start"),
+        F.lit(0).alias("is_line"), none("double").alias("revenue"))
+    items = _inbox(spark, lines, LINEITEM).filter("l_orderkey is not null").select(
+        F.col("l_orderkey").alias("order_key"), F.lit(0), none("date"), F.lit(1), F.col("l_extendedprice") * (1 - F.col("l_discount")))
+    totals = headers.union(items).groupBy("order_key").agg(
+        F.max("is_order").cast("long").alias("orders"), F.max("month_start").alias("month_start"), F.sum("is_line").alias("lines"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    KeyedSink(spark, sink, ORDER_TOTALS).run(totals, checkpoint)
+
+
+def read_order_revenue(spark: SparkSession, sink: str) -> DataFrame:
+    """Orders, lines and revenue per month, over the orders that have arrived and have a date."""
+    return KeyedSink(spark, sink, ORDER_TOTALS).read().filter("month_start is not null").groupBy("month_start").agg(
+        *[F.sum(c).alias(c) for c in ("orders", "lines", "revenue")])
