@@ -28,9 +28,9 @@ SCALE, SMOOTHING = 1_000_000_000, 5
 
 def _chunk_counts(docs: DataFrame, least_docs: int) -> DataFrame:
     """Rows of (lang, chunk) from each task: in how many of its documents (`docs`)
-    the chunk is, and how often (`ns`) in which `sources`. A document is in one
+    the chunk is, and how often (`n`) in which `source`. A document is in one
     row per chunk only, so all of these add up. `ids` number the documents
-    within their `part` while they are fewer than `least_docs`."""
+    within their `part`, four bytes each, while they are fewer than `least_docs`."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, words, docs, n = defaultdict(count().__next__), [], [], 0  # each chunk has a number, in order of appearance
         for batch in batches:
@@ -46,7 +46,7 @@ def _chunk_counts(docs: DataFrame, least_docs: int) -> DataFrame:
         if docs:
             yield from _counted(chunks, words, docs, least_docs)
     return docs.select("lang", "source", F.monotonically_increasing_id(), F.col("text").cast("binary")).mapInArrow(
-        run, "lang string, chunk string, docs long, sources array<string>, ns array<long>, part long, ids array<int>")
+        run, "lang string, chunk string, docs long, uses array<struct<source: string, n: long>>, part long, ids binary")
 
 
 def _counted(chunks: dict[bytes, int], words: list[np.ndarray], docs: list[tuple[str, str, int]], least_docs: int) -> Iterator[pa.RecordBatch]:
@@ -67,14 +67,17 @@ def _counted(chunks: dict[bytes, int], words: list[np.ndarray], docs: list[tuple
     use = np.flatnonzero(new_row | (np.diff(source[doc], prepend=-1) != 0))
     size = np.diff(row, append=len(pair))
     few = size < least_docs
-    lists = lambda lengths, values: pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
-    uses = np.diff(np.searchsorted(use, row), append=len(use))
+    starts = np.append(np.searchsorted(use, row), len(use)).astype(np.int32)
+    ids = (number[doc[np.repeat(few, size)]] & (2**33 - 1)).astype(np.int32)
+    ends = np.concatenate([[0], 4 * np.cumsum(np.where(few, size, 0))]).astype(np.int32)
     taken = lambda values, which: pa.array(values, pa.string()).take(pa.array(which))
     batch = pa.RecordBatch.from_arrays([
-        taken(names[0], lang[doc[row]]), taken(chunks, chunk[row]), pa.array(size), lists(uses, taken(names[1], source[doc[use]])),
-        lists(uses, pa.array(np.add.reduceat(times, use))), pa.array(np.full(len(row), number[0] >> 33)),
-        lists(np.where(few, size, 0), pa.array((number[doc[np.repeat(few, size)]] & (2**33 - 1)).astype(np.int32)))],
-        ["lang", "chunk", "docs", "sources", "ns", "part", "ids"])
+        taken(names[0], lang[doc[row]]), taken(chunks, chunk[row]), pa.array(size),
+        pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(
+            [taken(names[1], source[doc[use]]), pa.array(np.add.reduceat(times, use))], ["source", "n"])),
+        pa.array(np.full(len(row), number[0] >> 33)),
+        pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(ids)])],
+        ["lang", "chunk", "docs", "uses", "part", "ids"])
     yield from (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(row), ROWS_AT_ONCE))
 
 
@@ -97,16 +100,18 @@ def _kept_terms(counts: DataFrame, least_docs: int) -> DataFrame:
     have their documents told apart, and those are few documents each chunk."""
     # All languages of a chunk meet in one task, which cuts it into terms once.
     totals = counts.select("lang", "chunk", "docs").repartition("chunk").groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"))
+    # With a plain explode, Spark would also cut the chunk of every row of `counts`, to drop those without terms early.
     cut = totals.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs")).select(
-        "chunk", "langs", F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), 1).alias("terms"))
-    chunks = written(cut.select("chunk", "langs", F.explode("terms").alias("term")).select("chunk", "term", F.inline("langs")), "chunk-terms")
+        "chunk", "langs", F.explode_outer(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), 1)).alias("term"))
+    chunks = written(cut.filter("term is not null").select("chunk", "term", F.inline("langs")), "chunk-terms")
     bounds = written(chunks.groupBy("lang", "term").agg(F.max("docs").alias("low"), F.sum("docs").alias("high")).filter(
         F.col("high") >= least_docs), "term-bounds")
     known = chunks.join(bounds, ["lang", "term"]).select("lang", "chunk", "term", (F.col("low") >= least_docs).alias("sure"))
     known = written(known.groupBy("lang", "chunk", "term", "sure").agg(F.count("*").alias("times")), "known-terms")
     unsure = known.filter("not sure").select("lang", "chunk", "term")
-    enough = _listed(counts.select("lang", "chunk", "part", "ids"), unsure).join(unsure, ["lang", "chunk"]).select(
-        "lang", "term", "part", F.explode("ids").alias("id")).distinct().groupBy("lang", "term").agg(F.count("*").alias("docs"))
+    apart = _listed(counts.select("lang", "chunk", "part", "ids"), unsure).join(unsure, ["lang", "chunk"]).select(
+        "lang", "term", "part", "ids", F.explode_outer(F.sequence(F.lit(1), F.length("ids"), F.lit(4))).alias("at"))
+    enough = apart.select("lang", "term", "part", F.substring("ids", F.col("at"), F.lit(4)).alias("id")).distinct().groupBy("lang", "term").agg(F.count("*").alias("docs"))
     enough = enough.filter(F.col("docs") >= least_docs).select("lang", "term")
     return known.filter("sure").drop("sure").union(known.filter("not sure").drop("sure").join(enough, ["lang", "term"]).select(
         "lang", "chunk", "term", "times"))
@@ -155,10 +160,10 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top_terms: int = 50
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts = written(_chunk_counts(docs, least_docs), "chunk-counts")
     kept = written(_kept_terms(counts, least_docs), "kept-terms")
-    uses = _listed(counts.select("lang", "chunk", "sources", "ns"), kept).join(kept.hint("shuffle_hash"), ["lang", "chunk"]).select(
-        "lang", "term", "times", F.explode(F.arrays_zip("sources", "ns")).alias("use"))
-    used = written(uses.groupBy("lang", F.col("use.sources").alias("source"), "term").agg(
-        F.sum(F.col("use.ns") * F.col("times")).alias("n")), "term-counts")
+    uses = _listed(counts.select("lang", "chunk", "uses"), kept).join(kept.hint("shuffle_hash"), ["lang", "chunk"]).select(
+        "lang", "term", "times", F.explode_outer("uses").alias("use"))
+    used = written(uses.groupBy("lang", "use.source", "term").agg(
+        F.sum(F.col("use.n") * F.col("times")).alias("n")), "term-counts")
 
     sizes = kept.groupBy("lang").agg(F.count_distinct("term").alias("kept"))
     words = used.groupBy("lang", "source").agg(F.sum("n").alias("words"))
