@@ -14,7 +14,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     Each round hangs neighbours onto the smallest id around them, first the
     larger ones, then the smaller; long chains at least halve. Every step is an
-    aggregation and a join, so a node may have any number of neighbours."""
+    aggregation and a join, so a node may have any number of neighbours. The
+    joins sort both sides, so no table has to fit into the driver's memory."""
     ordered = lambda df: df.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     stars, before = written(ordered(edges), "components"), None
     while True:
@@ -24,7 +25,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         before = seen
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        stars = ordered(both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        stars = ordered(both.join(least.hint("merge"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         least = stars.groupBy("a").agg(F.min("b").alias("m"))
-        near = stars.join(least, "a")
+        near = stars.join(least.hint("merge"), "a")
         stars = written(ordered(near.select(F.col("b").alias("a"), F.col("m").alias("b")).union(near.select("a", "m"))), "components")

@@ -4,7 +4,10 @@ shingles' hash bits; fingerprints that differ in few bits link their documents.
 Links are found by multi-index hashing: two fingerprints within the distance
 differ in at most a small share of it in one of their segments. So every
 fingerprint looks up the values around its own segments in tables of segment
-values, and whole fingerprints are compared only where such a lookup hits."""
+values, and whole fingerprints are compared only where such a lookup hits.
+
+These tables grow with the documents, so joins sort both sides (`merge`): a
+broadcast would pass a whole table through the driver's memory."""
 
 from __future__ import annotations
 
@@ -99,22 +102,22 @@ def linked_fingerprints(prints: DataFrame, distance: int = 4, segments: int = 3)
     index = prints.select("fp", "copies", F.explode(F.array(*_own_keys(parts))).alias("key"))
     heads = written(index.groupBy("key").agg(F.max(F.struct("copies", "fp"))["fp"].alias("head")), "segment-heads")
     probes = prints.select("fp", _near_keys(parts, radius).alias("key"))
-    links = probes.join(heads, "key").filter(F.col("fp") != F.col("head")).filter(_within("fp", "head", distance))
+    links = probes.join(heads.hint("merge"), "key").filter(F.col("fp") != F.col("head")).filter(_within("fp", "head", distance))
     roots = component_roots(written(links.select(F.col("fp").alias("a"), F.col("head").alias("b")).distinct(), "fingerprint-links"))
 
-    placed = written(prints.join(roots, F.col("fp") == F.col("node"), "left").select(
+    placed = written(prints.join(roots.hint("merge"), F.col("fp") == F.col("node"), "left").select(
         "fp", "copies", F.coalesce("root", "fp").alias("root")), "fingerprint-roots")
     members = placed.select("fp", "root", F.explode(F.array(*_own_keys(parts))).alias("key")).join(
-        heads.join(placed.select(F.col("fp").alias("head"), F.col("root").alias("main")), "head").select("key", "main"), "key")
+        heads.join(placed.select(F.col("fp").alias("head"), F.col("root").alias("main")).hint("merge"), "head").select("key", "main").hint("merge"), "key")
     members = written(members, "segment-lists")
     mains = members.groupBy("key").agg(F.first("main").alias("main"), F.max(F.col("root") != F.col("main")).alias("mixed"))
     inside = F.col("root") == F.col("main")
     # A list is read whole (0) by those outside its main component, and without that component (1) by those inside.
     lists = members.select("key", F.col("fp").alias("b"), F.col("root").alias("broot"), F.explode(
         F.when(inside, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))).alias("part"))
-    probes = placed.select("fp", "root", _near_keys(parts, radius).alias("key")).join(mains, "key").filter(~inside | F.col("mixed")).select(
+    probes = placed.select("fp", "root", _near_keys(parts, radius).alias("key")).join(mains.hint("merge"), "key").filter(~inside | F.col("mixed")).select(
         "key", "fp", "root", inside.cast("int").alias("part"))
-    more = probes.join(lists, ["key", "part"]).filter(F.col("root") != F.col("broot")).filter(_within("fp", "b", distance))
+    more = probes.join(lists.hint("merge"), ["key", "part"]).filter(F.col("root") != F.col("broot")).filter(_within("fp", "b", distance))
     more = written(more.select(F.col("root").alias("a"), F.col("broot").alias("b")).distinct(), "fingerprint-links")
     return component_roots(more.union(roots.select("node", "root")))
 
@@ -131,11 +134,11 @@ def near_copies(docs: DataFrame, size: int = 4, distance: int = 4, segments: int
     rows = written(fingerprints(docs, size, id_col, text), "fingerprints")
     prints = written(rows.groupBy("fp").agg(F.min("id").alias("least"), F.count("*").alias("copies")), "distinct-fingerprints")
     roots = linked_fingerprints(prints.select("fp", "copies"), distance, segments)
-    placed = prints.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    placed = prints.join(roots.hint("merge"), F.col("fp") == F.col("node"), "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
     placed = written(placed, "fingerprint-components")
     smallest = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = placed.join(smallest, "root").select("fp", "component_id")
-    return rows.join(named, "fp").select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    named = placed.join(smallest.hint("merge"), "root").select("fp", "component_id")
+    return rows.join(named.hint("merge"), "fp").select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

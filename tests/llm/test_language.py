@@ -132,3 +132,12 @@ def test_source_divergence(spark, docs, no_docs, monkeypatch):
     monkeypatch.setattr(divergence, "CELLS_AT_ONCE", 5)
     got = divergence.source_divergence(spark.createDataFrame(made, "lang string, source string, text string").repartition(4), 12)
     assert {tuple(r) for r in got.collect()} == divergences([(a or "", s, t) for a, s, t in made], 12)
+
+
+def test_near_copies_broadcast_no_table(spark, docs):
+    """No table that grows with the documents passes through the driver's memory."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        assert simhash.near_copies(docs).count() == docs.count()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
