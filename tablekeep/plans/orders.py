@@ -97,15 +97,19 @@ def export_order_changes(old: dict[str, DataFrame], new: dict[str, DataFrame], o
 
     The changed rows of both tables are written under `out`, with the copies to
     add or take away. They are applied to the old version, and the job fails
-    unless that gives the new one. Lines without an order are left out."""
+    unless that gives the new one. Lines without an order are left out.
+
+    Everything is dealt out by order key first. Equal rows then are in one
+    place already, so comparing and applying shuffle no row again."""
     spark = new["orders"].sparkSession
-    own = lambda v: v["lineitem"].join(v["orders"].select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey", "left_semi")
-    versions = {"orders": (old["orders"], new["orders"]), "lineitem": (own(old), own(new))}
+    own = lambda v: v["lineitem"].repartition("l_orderkey").join(
+        v["orders"].select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey", "left_semi")
+    versions = {"orders": ("o_orderkey", *[v["orders"].repartition("o_orderkey") for v in (old, new)]), "lineitem": ("l_orderkey", own(old), own(new))}
     changed = {}
-    for name, (before, after) in versions.items():
+    for name, (key, before, after) in versions.items():
         row_changes(before, after).write.parquet(f"{out}/{name}.parquet")
         changed[name] = read_table(spark, out, name)
-        if not row_changes(apply_changes(before, changed[name]), after).isEmpty():
+        if not row_changes(apply_changes(before, changed[name].repartition(key)), after).isEmpty():
             raise RuntimeError(f"the changes in {out}/{name}.parquet do not lead to the new version")
 
     lines = changed["lineitem"].groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
 
 import duckdb
@@ -96,6 +97,19 @@ def test_changed_orders(spark, out_dir):
     assert orders.export_order_changes(new, new, out_dir + "/none").isEmpty()
 
 
+def test_changes_shuffle_rows_by_order_only(spark, out_dir, monkeypatch, capsys):
+    """Rows dealt out by order are compared where they are, not shuffled again by all their columns."""
+    compared = []
+    monkeypatch.setattr(orders, "row_changes", lambda *versions: compared.append(row_changes(*versions)) or compared[-1])
+    version = {"orders": spark.createDataFrame([order(1)], ORDERS), "lineitem": spark.createDataFrame([line(1)], LINEITEM)}
+    orders.export_order_changes(version, version, out_dir + "/changes")
+    for changes in compared:
+        changes.explain()
+    plans = capsys.readouterr().out
+    assert len(compared) == 4 and "hashpartitioning(l_orderkey" in plans
+    assert not re.search(r"hashpartitioning\([^)]*(l_partkey|o_custkey)", plans)
+
+
 def test_revenue_in_any_order_of_arrival(spark, out_dir):
     june = DAY.replace(month=6)
     drops = [([order(1)], [line(1), line(2), line(3), line(8)]), ([order(2, date=june), order(4, date=None)], [line(1), line(4)]),
