@@ -1,10 +1,13 @@
 """Operators on small hand-made tables: the worked cases and invariants."""
 
+import re
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablekeep.operators.dedup import dedup_by_key
 from tablekeep.operators.latest import latest_checkpoints
+from tablekeep.operators.lookup import similarity_matches
 from tablekeep.operators.numbering import (dense_ids, ordered_positions, previous_row,
                                            running_agg)
 from tablekeep.operators.progress import row_budget, stall_streak
@@ -142,3 +145,16 @@ def test_handle_prefix_on_key_equals_handle_test(spark, odd):
     for p in ["ta", "vo", "a", "ab1:", ":", ""]:
         same = df.filter(~handle_starts_with(p).eqNullSafe(F.col("_handle").startswith(p)))
         assert same.count() == 0, p
+
+
+def test_similar_pairs_are_never_shuffled(spark, capsys):
+    """A catalog of like names gives very many pairs, so each is verified where its grams meet."""
+    left = spark.createDataFrame([(1, "part_0001x.csv"), (2, "zzzzzz")], "lid long, text string")
+    right = spark.createDataFrame([(i, f"part_{i:05}.csv") for i in range(30)], "rid long, text string")
+    found = similarity_matches(left, right, 0.82)
+    close = {(1, i, round(1 - (1 if i // 10 == 1 else 2) / 14, 6)) for i in range(30)}
+    assert {(r.lid, r.rid, round(r.score, 6)) for r in found.collect()} == close
+    capsys.readouterr()
+    found.explain()
+    last_join = re.search(r"\w+Join .*", capsys.readouterr().out)[0]
+    assert "token" in last_join
