@@ -166,3 +166,17 @@ def test_lookup_odd_requests(spark, tmp_path):
     assert got[2] == (3, "basename") and got[6] == (None, None)
 
 
+
+
+def test_resolution_summary_shuffles_no_pairs(spark, tmp_path, capsys):
+    # made-up listing and requests for the test
+    root, day = str(tmp_path), pd.Timestamp("2026-01-01")
+    files = pd.DataFrame({"file_id": range(1, 31), "path": [f"in/part_{i:05}.csv" for i in range(30)], "size_bytes": 1, "modified_at": day, "listed_at": day})
+    req = pd.DataFrame({"request_id": [1, 2, 3], "query": ["part_0001x.csv", "in/part_0002x.csv", "nothing like it"], "requested_at": day})
+    spark.createDataFrame(files).write.parquet(f"{root}/source_files.parquet")
+    spark.createDataFrame(req).write.parquet(f"{root}/file_requests.parquet")
+    summary = request_resolution_summary(spark, root)
+    assert {tuple(r) for r in summary.collect()} == {("fuzzy_path", 1, 1), ("fuzzy_basename", 1, 1), ("unresolved", 1, 0)}
+    capsys.readouterr()
+    summary.explain()
+    assert not re.search(r"hashpartitioning\(lid#\d+L, rid#", capsys.readouterr().out)
