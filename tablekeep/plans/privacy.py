masked_text_release: check texts while they are written

Symptom: The release was written, then read again in full only to check that no personal data is left.
Evidence: Over 0.70 GB the job and reading its result took 1,363,071 rows, three times the 454,357 texts; the check was a stage of its own with a shuffle.
Fix: The check masks each text once more on its way to the file and counts those that change. It no longer reads the written files; the job still fails if a text changes.
Effect: at 1 GB of input CPU 612 -> 566 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.73 GB, longest task 21 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2951 -> 2737 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.94 -> 16.60 GB, longest task 27 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 232 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.58 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.redact import ADDRESS_PATTERN, PRIVATE_PATTERNS, find_private, mask_one_kind, mask_private, secret_digest
@@ -26,15 +26,15 @@ def masked_text_release(spark: SparkSession, root: str, out: str | None = None)
     """All documents, conversations and web pages with personal data masked,
     written as a table under `out` and read back.
 
-    The written texts are masked once more to check that nothing is left; if
-    that changes any of them, the release must not be used and the job fails."""
+    Masked texts are masked once more as they are written, to check that nothing
+    is left; if that changes any of them, the release must not be used and the job fails."""
     out = out or run_folder(spark, "masked_text_release")
-    _texts(spark, root).select("table_name", "row_id", "turn", mask_private("text").alias("text_masked")).write.parquet(out)
-    release = spark.read.parquet(out)
-    left = release.filter(mask_private("text_masked") != F.col("text_masked")).count()
-    if left:
+    check = Observation()
+    release = _texts(spark, root).select("table_name", "row_id", "turn", mask_private("text").alias("text_masked"))
+    release.observe(check, F.count_if(mask_private("text_masked") != F.col("text_masked")).alias("left")).write.parquet(out)
+    if left := check.get["left"]:
         raise RuntimeError(f"{left} texts in {out} still hold personal data")
-    return release
+    return spark.read.parquet(out)
 
 
 def personal_data_exposure_report(spark: SparkSession, root: str) -> DataFrame:

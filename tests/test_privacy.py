@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from comparing import rows
+from pyspark.sql import functions as F
 from tablekeep.functions.redact import PRIVATE_PATTERNS, mask_private
 from tablekeep.plans import privacy
 
@@ -81,6 +83,25 @@ def test_release_and_report(spark, out_dir):
         assert report["documents", kind] == (2 * sum(map(len, found)), 2 * sum(map(bool, found)), len({v for f in found for v in f}))
 
 
+def test_release_is_checked_as_it_is_written(spark, out_dir, monkeypatch):
+    """The check needs no pass of its own over the release, and still stops one that is not masked."""
+    staged(spark, out_dir, [(i, t, "en", "s", 1) for i, t in enumerate(CASES)], [(1, None, None, None)], [])
+
+    def jobs(name, run):
+        spark.sparkContext.setJobGroup(name, name)
+        run()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    def write_and_read():
+        spark.range(1).write.parquet(out_dir + "/plain")
+        spark.read.parquet(out_dir + "/plain")
+    assert jobs("release", lambda: privacy.masked_text_release(spark, out_dir, out_dir + "/a")) == jobs("plain", write_and_read)
+    monkeypatch.setattr(privacy, "mask_private", lambda text: F.concat(text, F.lit("x")))
+    with pytest.raises(RuntimeError, match=f"{len(CASES) - 1} texts"):
+        privacy.masked_text_release(spark, out_dir, out_dir + "/b")
+
+
 def pseudonyms(data):
     numbers, address = defaultdict(dict), re.compile(r"[\w.%+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}", re.A)
     for name, thread, position, text in sorted(data, key=lambda r: (r[2] is None, r[2] or 0, (r[3] or "").encode())):
